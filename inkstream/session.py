@@ -8,6 +8,7 @@ it and refuse to invent a local one.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,10 +17,18 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder configured for this session."""
+    """Return the shared checkpoint folder configured for this session.
+
+    A session in local mode runs on one machine, whose disk is then the shared
+    storage: if the setting is missing there, a fresh scratch folder is used
+    and recorded in the session.  On a cluster the setting is required.
+    """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="inkstream-")
+        spark.conf.set(CHECKPOINT_CONF, root)
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a folder on shared storage"

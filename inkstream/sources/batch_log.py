@@ -28,9 +28,12 @@ class BatchLog:
     def create_empty(self) -> None:
         """Write an empty partition holding the schema, so reads work before any batch."""
         empty = self.spark.createDataFrame([], self.schema)
+        marker = f"{self.path}/batch_id=-1"
         for c in self.partition_by:
+            # Spark reads this folder name as a NULL partition value.
             empty = empty.drop(c)
-        empty.write.mode("overwrite").parquet(f"{self.path}/batch_id=-1")
+            marker += f"/{c}=__HIVE_DEFAULT_PARTITION__"
+        empty.write.mode("overwrite").parquet(marker)
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         cols = [F.col(f.name).cast(f.dataType) for f in self.schema.fields]

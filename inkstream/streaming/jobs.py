@@ -323,3 +323,108 @@ def relay_to_landing(
 
     stream = TopicLog(spark, topic_root).read_stream(topic)
     return start(stream, process, checkpoint, trigger, name="relay")
+
+
+def record_stream(stream: DataFrame, out: str, checkpoint: str, trigger: str = "available_now"):
+    """Append a stream to a Parquet folder through Spark's exactly-once file sink.
+
+    The sink's own commit log makes a restarted query skip files it already
+    committed, so ``out`` holds every input row exactly once.
+    """
+    w = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", out)
+    w = w.trigger(availableNow=True) if trigger == "available_now" else w.trigger(processingTime=trigger)
+    return w.start()
+
+
+def console_preview(
+    spark: SparkSession,
+    landing: str,
+    preview_root: str,
+    checkpoint: str,
+    keywords: Sequence[str] = DEFAULT_KEYWORDS,
+    files_per_batch: int = 1,
+    emit: Callable[[str], None] = print,
+    label: str = "Article",
+    trigger: str = "available_now",
+):
+    """Print the first 10 keyword matches of each batch as ``Article{title='...'}``.
+
+    A batch holds ``files_per_batch`` landing files; a batch with more than 10
+    matches is marked as cut.  What was printed is also kept in
+    ``preview_root`` as ``(source, n, line, more)``.
+    """
+    log = BatchLog(spark, preview_root, PREVIEW_ROW)
+    keywords = list(keywords)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        lines = classify_articles(dedupe_deliveries(batch))
+        matches = lines.filter(F.col("reason").isNull() & contains_all(F.col("text"), keywords))
+        head = batch_preview(
+            matches.select("source", "arrived_at", "line_id", display_line(F.col("title"), label).alias("line")),
+            ARRIVAL_ORDER,
+        )
+        rows = head.select("source", "n", "line", "more").collect()
+        print_preview(rows, batch_id, emit)
+        if rows:
+            log.write_batch(spark.createDataFrame(rows, PREVIEW_ROW), batch_id)
+
+    return start(read_feed(spark, landing, files_per_batch), process, checkpoint, trigger, name="console")
+
+
+INTAKE_ROW = T.StructType(
+    [T.StructField("source", T.StringType()), T.StructField("lines", T.LongType())]
+)
+
+
+def intake_report(
+    spark: SparkSession, landing: str, out_root: str, checkpoint: str, files_per_batch: int = 1,
+    trigger: str = "available_now",
+):
+    """Read at most ``files_per_batch`` landing files per batch and record what each batch held."""
+    log = BatchLog(spark, out_root, INTAKE_ROW)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy("source").agg(F.count_distinct("line_id").alias("lines"))
+        log.write_batch(counts, batch_id)
+
+    return start(read_feed(spark, landing, files_per_batch), process, checkpoint, trigger, name="intake")
+
+
+WINDOW_ROW = T.StructType(
+    [
+        T.StructField("batch_start", T.TimestampType()),
+        T.StructField("line_id", T.LongType()),
+        T.StructField("article", T.BooleanType()),
+    ]
+)
+
+
+def arrival_windows(
+    spark: SparkSession, landing: str, out_root: str, checkpoint: str, interval_seconds: int = 3,
+    trigger: str = "available_now", files_per_batch: int | None = None,
+):
+    """Assign every delivered line to its arrival window of ``interval_seconds``.
+
+    Live, the query triggers every ``interval_seconds`` (``trigger="interval"``)
+    so arrival and processing time agree; each batch records its lines with
+    their window and validity, and :func:`window_report` sums them up.
+    """
+    log = BatchLog(spark, out_root, WINDOW_ROW)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        c = classify_articles(dedupe_deliveries(batch))
+        secs = F.unix_seconds(F.col("arrived_at"))
+        start_ts = F.timestamp_seconds(secs - F.pmod(secs, F.lit(interval_seconds)))
+        log.write_batch(c.select(start_ts.alias("batch_start"), "line_id", F.col("reason").isNull().alias("article")),
+                        batch_id)
+
+    return start(read_feed(spark, landing, files_per_batch), process, checkpoint, trigger,
+                 interval=f"{interval_seconds} seconds", name="arrival_windows")
+
+
+def window_report(spark: SparkSession, out_root: str) -> DataFrame:
+    """Per arrival window: distinct lines and valid articles (a line counts once)."""
+    rows = BatchLog(spark, out_root, WINDOW_ROW).read().dropDuplicates(["line_id"])
+    return rows.groupBy("batch_start").agg(
+        F.count("*").alias("lines"), F.count(F.when(F.col("article"), 1)).alias("articles")
+    )
