@@ -1,0 +1,65 @@
+"""The feed jobs agree with the plain-Python statement of the article rules."""
+
+from collections import Counter
+
+from inkstream.plans import queries as Q
+from tests import reference as R
+
+
+def test_parse_articles_matches_reference(spark, tables):
+    got = {r["line_id"]: (r["id"], r["title"], r["text"]) for r in Q.parse_articles(spark, tables).collect()}
+    want = {}
+    for r in R.distinct_lines(tables):
+        if R.article_reason(r["value"]) is None:
+            d = R.article(r["value"])
+            want[r["line_id"]] = (d["id"], d["title"], d["text"])
+    assert got == want
+
+
+def test_quarantine_rows_match_reference(spark, tables):
+    got = {r["line_id"]: (r["reason"], r["value"], r["source"]) for r in Q.quarantine_rows(spark, tables).collect()}
+    want = {}
+    for r in R.distinct_lines(tables):
+        reason = R.article_reason(r["value"])
+        if reason is not None:
+            want[r["line_id"]] = (reason, r["value"], r["source"])
+    assert got == want
+
+
+def test_quarantine_report_matches_reference(spark, tables):
+    got = {r["reason"]: r["lines"] for r in Q.quarantine_report(spark, tables).collect()}
+    want = Counter(R.article_reason(r["value"]) for r in R.distinct_lines(tables))
+    want.pop(None, None)
+    assert got == dict(want)
+
+
+def test_extract_title_matches_reference(spark, tables):
+    got = {r["line_id"]: r["title"] for r in Q.extract_title(spark, tables).collect()}
+    want = {}
+    for r in R.distinct_lines(tables):
+        reason, title = R.title_text(r["value"])
+        if reason is None:
+            want[r["line_id"]] = title
+    assert got == want
+
+
+def test_revision_history_matches_reference(spark, tables):
+    got = {r["id"]: (r["revisions"], r["titles"], r["last_line_id"]) for r in Q.revision_history(spark, tables).collect()}
+    by_id = {}
+    for r in sorted(R.distinct_lines(tables), key=R.arrival_key):
+        if R.article_reason(r["value"]) is None:
+            d = R.article(r["value"])
+            by_id.setdefault(d["id"], []).append((d["title"], r["line_id"]))
+    want = {k: (len(v), len({t for t, _ in v}), v[-1][1]) for k, v in by_id.items()}
+    assert got == want
+
+
+def test_upsert_changes_counts_match_reference(spark, tables):
+    got = {r["id"]: r["lines"] for r in Q.upsert_changes(spark, tables).collect()}
+    counts = Counter()
+    for r in R.distinct_lines(tables):
+        if R.article_reason(r["value"]) is None:
+            d = R.article(r["value"])
+            if "big" in d["text"] and "data" in d["text"]:
+                counts[d["id"]] += 1
+    assert got == dict(counts)
