@@ -79,14 +79,14 @@ def scan_columns(cells: DataFrame, columns: Sequence[str] = ("main:Title",), nam
     return wanted.groupBy("row_key").agg(*aggs).orderBy("row_key")
 
 
-def upsert_changes(store: DataFrame, latest: DataFrame, counts: DataFrame) -> DataFrame:
+def upsert_changes(store: DataFrame, latest: DataFrame) -> DataFrame:
     """Classify each incoming id against the stored rows: insert, update or unchanged.
 
-    ``store`` is :func:`store_rows` output, ``latest`` the winning ``(id, title,
-    text)`` per id, ``counts`` ``(id, lines)``.  Every side is keyed by ``id``.
+    ``store`` is :func:`store_rows` output and ``latest`` the winning ``(id,
+    title, text, lines)`` per id.  Both sides are keyed by ``id``.
     """
     s = store.select("id", F.col("title").alias("s_title"), F.col("text").alias("s_text"), F.lit(True).alias("_in"))
-    j = latest.join(s, "id", "left").join(counts, "id")
+    j = latest.join(s, "id", "left")
     change = (
         F.when(F.col("_in").isNull(), "insert")
         .when(F.col("title").eqNullSafe(F.col("s_title")) & F.col("text").eqNullSafe(F.col("s_text")), "unchanged")

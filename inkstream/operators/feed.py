@@ -17,7 +17,12 @@ ARRIVAL_ORDER = ("arrived_at", "line_id")
 
 
 def dedupe_deliveries(df: DataFrame, key: str = "line_id") -> DataFrame:
-    """One row per delivery; redelivered copies are exact, so any copy will do."""
+    """One row per delivery; redelivered copies are exact, so any copy will do.
+
+    Deduplicating shuffles the rows, so jobs do it as late as possible, on the
+    thinnest projection: aggregates that copies cannot change (latest per id,
+    distinct counts of ``line_id``) need no deduplication at all.
+    """
     return df.dropDuplicates([key])
 
 
@@ -73,8 +78,8 @@ def quarantine_lines(classified: DataFrame, keep: tuple[str, ...] = ("line_id",
 
 def quarantine_report(lines: DataFrame) -> DataFrame:
     """Count distinct invalid deliveries per reason."""
-    c = classify_articles(dedupe_deliveries(lines))
-    return c.filter(F.col("reason").isNotNull()).groupBy("reason").agg(F.count("*").alias("lines"))
+    c = classify_articles(lines.select("line_id", "value"))
+    return c.filter(F.col("reason").isNotNull()).groupBy("reason").agg(F.count_distinct("line_id").alias("lines"))
 
 
 def matching_articles(lines: DataFrame, keywords, keep=("line_id", "arrived_at")) -> DataFrame:
@@ -148,9 +153,9 @@ def parse_full_articles(lines: DataFrame) -> DataFrame:
 
 def revision_history(lines: DataFrame) -> DataFrame:
     """Per article id: valid deliveries, arrival span, distinct titles and last line."""
-    arts = parse_articles(dedupe_deliveries(lines), keep=("line_id", "arrived_at"))
+    arts = parse_articles(lines, keep=("line_id", "arrived_at"))
     return arts.groupBy("id").agg(
-        F.count("*").alias("revisions"),
+        F.count_distinct("line_id").alias("revisions"),
         F.min("arrived_at").alias("first_arrived"),
         F.max("arrived_at").alias("last_arrived"),
         F.count_distinct("title").alias("titles"),
@@ -174,10 +179,11 @@ def approx_distinct_ids(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def micro_batch_report(lines: DataFrame, interval_seconds: int = 3) -> DataFrame:
     """Per arrival window of ``interval_seconds``: distinct lines and valid articles."""
-    c = classify_articles(dedupe_deliveries(lines))
+    c = classify_articles(lines.select("line_id", "arrived_at", "value"))
     secs = F.unix_seconds(F.col("arrived_at"))
     start = F.timestamp_seconds(secs - F.pmod(secs, F.lit(interval_seconds)))
-    return c.groupBy(start.alias("batch_start")).agg(
+    marked = c.select(start.alias("batch_start"), "line_id", F.col("reason").isNull().alias("article")).distinct()
+    return marked.groupBy("batch_start").agg(
         F.count("*").alias("lines"),
-        F.count(F.when(F.col("reason").isNull(), True)).alias("articles"),
+        F.count(F.when(F.col("article"), True)).alias("articles"),
     )

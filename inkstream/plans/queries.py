@@ -51,15 +51,15 @@ def dedupe_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_articles(spark: SparkSession, folder: str) -> DataFrame:
     """Strictly parsed (line_id, id, title, text) of every valid feed line."""
-    lines = FD.dedupe_deliveries(table(spark, folder, "wire_lines"))
-    return FD.parse_articles(lines, keep=("line_id",))
+    lines = table(spark, folder, "wire_lines")
+    return FD.dedupe_deliveries(FD.parse_articles(lines, keep=("line_id",)))
 
 
 def quarantine_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Write and return the quarantine: every invalid feed line with its reason."""
-    lines = FD.dedupe_deliveries(table(spark, folder, "wire_lines"))
+    lines = table(spark, folder, "wire_lines")
     out = work_path(spark, "quarantine")
-    FD.quarantine_lines(FD.classify_articles(lines)).write.parquet(out)
+    FD.dedupe_deliveries(FD.quarantine_lines(FD.classify_articles(lines))).write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -70,14 +70,13 @@ def quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_full_articles(spark: SparkSession, folder: str) -> DataFrame:
     """Valid feed lines under the full raw article schema, as typed flat columns."""
-    return FD.parse_full_articles(FD.dedupe_deliveries(table(spark, folder, "wire_lines")))
+    return FD.dedupe_deliveries(FD.parse_full_articles(table(spark, folder, "wire_lines")))
 
 
 def extract_title(spark: SparkSession, folder: str) -> DataFrame:
     """Each feed line's title as text, whatever its JSON type (lines without one excluded)."""
-    lines = FD.dedupe_deliveries(table(spark, folder, "wire_lines"))
-    t = FD.extract_title(lines)
-    return t.filter(F.col("reason").isNull()).select("line_id", "title")
+    t = FD.extract_title(table(spark, folder, "wire_lines"))
+    return FD.dedupe_deliveries(t.filter(F.col("reason").isNull()).select("line_id", "title"))
 
 
 def revision_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,7 +91,7 @@ def approx_distinct_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def batch_head(spark: SparkSession, folder: str) -> DataFrame:
     """The first 10 distinct lines of every landing file in arrival order."""
-    lines = FD.dedupe_deliveries(table(spark, folder, "wire_lines"))
+    lines = table(spark, folder, "wire_lines").select("line_id", "arrived_at", "source").distinct()
     head = top_n_per_group(lines, ["source"], FD.ARRIVAL_ORDER, 10)
     return head.select("source", F.col("n").cast("int").alias("n"), "line_id")
 
@@ -102,12 +101,16 @@ def micro_batch_report(spark: SparkSession, folder: str, interval_seconds: int =
     return FD.micro_batch_report(table(spark, folder, "wire_lines"), interval_seconds)
 
 
-def feed_latest_matches(lines: DataFrame, keywords: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Winning (id, title, text) per id among keyword matches, and matching deliveries per id."""
-    m = FD.matching_articles(FD.dedupe_deliveries(lines), keywords)
-    latest = _latest_by_key(m, ["id"], list(FD.ARRIVAL_ORDER), ["title", "text"])
-    counts = m.groupBy("id").agg(F.count("*").alias("lines"))
-    return latest, counts
+def feed_latest_matches(lines: DataFrame, keywords: Sequence[str]) -> DataFrame:
+    """Winning (id, title, text) per id among keyword matches, with ``lines``: its matching deliveries.
+
+    One aggregation gives both; redelivered copies change neither the winner
+    nor the distinct count, so the feed is not deduplicated first.
+    """
+    m = FD.matching_articles(lines, keywords)
+    best = F.max_by(F.struct("title", "text"), F.struct(*FD.ARRIVAL_ORDER))
+    agg = m.groupBy("id").agg(best.alias("_best"), F.count_distinct("line_id").alias("lines"))
+    return agg.select("id", "_best.title", "_best.text", "lines")
 
 
 # ------------------------------------------------------------------ articles
@@ -195,13 +198,13 @@ def table_scan_columns(spark: SparkSession, folder: str, columns: Sequence[str]
 
 def upsert_changes(spark: SparkSession, folder: str, keywords: Sequence[str] = DEFAULT_KEYWORDS) -> DataFrame:
     """What merging the feed's keyword matches into the store does to each id."""
-    latest, counts = feed_latest_matches(table(spark, folder, "wire_lines"), keywords)
-    return C.upsert_changes(C.store_rows(table(spark, folder, "store_cells")), latest, counts)
+    latest = feed_latest_matches(table(spark, folder, "wire_lines"), keywords)
+    return C.upsert_changes(C.store_rows(table(spark, folder, "store_cells")), latest)
 
 
 def merge_into_store(spark: SparkSession, folder: str, keywords: Sequence[str] = DEFAULT_KEYWORDS) -> DataFrame:
     """Write the feed's keyword matches as new cell versions and read the merged store."""
-    latest, _ = feed_latest_matches(table(spark, folder, "wire_lines"), keywords)
+    latest = feed_latest_matches(table(spark, folder, "wire_lines"), keywords).drop("lines")
     segment = work_path(spark, "store-segment")
     write_article_versions(latest, segment)
     merged = read_cells(spark, f"{folder.rstrip('/')}/store_cells.parquet", segment)

@@ -101,14 +101,14 @@ def filter_and_store(
     keywords = list(keywords)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        lines = classify_articles(dedupe_deliveries(batch)).persist()
+        # Redelivered copies are dropped where they matter (quarantine, preview);
+        # the table keeps the latest row per id, which copies cannot change.
+        lines = classify_articles(batch).persist()
         try:
-            sinks.quarantine.write_batch(lines.filter(F.col("reason").isNotNull()), batch_id)
+            sinks.quarantine.write_batch(dedupe_deliveries(lines.filter(F.col("reason").isNotNull())), batch_id)
             matches = lines.filter(F.col("reason").isNull() & contains_all(F.col("text"), keywords))
-            head = batch_preview(
-                matches.select("source", "arrived_at", "line_id", display_line(F.col("title"), label).alias("line")),
-                ARRIVAL_ORDER,
-            )
+            shown = matches.select("source", "arrived_at", "line_id", display_line(F.col("title"), label).alias("line"))
+            head = batch_preview(shown.distinct(), ARRIVAL_ORDER)
             rows = head.select("source", "n", "line", "more").collect()
             print_preview(rows, batch_id, emit)
             if sinks.preview is not None:
@@ -152,9 +152,9 @@ def rule_tables(
     checkpoint = table.checkpoint
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        lines = classify_articles(dedupe_deliveries(batch)).persist()
+        lines = classify_articles(batch).persist()
         try:
-            quarantine.write_batch(lines.filter(F.col("reason").isNotNull()), batch_id)
+            quarantine.write_batch(dedupe_deliveries(lines.filter(F.col("reason").isNotNull())), batch_id)
             valid = lines.filter(F.col("reason").isNull())
             table.write_batch(with_rule_matches(valid, rules), batch_id)
         finally:
@@ -185,8 +185,9 @@ def fan_out(
     keywords = list(keywords)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        lines = classify_articles(dedupe_deliveries(batch))
-        matches = lines.filter(F.col("reason").isNull() & contains_all(F.col("text"), keywords)).persist()
+        lines = classify_articles(batch)
+        matches = lines.filter(F.col("reason").isNull() & contains_all(F.col("text"), keywords))
+        matches = dedupe_deliveries(matches).persist()
         try:
             for sink in sinks.values():
                 sink(matches, batch_id)
@@ -357,12 +358,10 @@ def console_preview(
     keywords = list(keywords)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        lines = classify_articles(dedupe_deliveries(batch))
+        lines = classify_articles(batch)
         matches = lines.filter(F.col("reason").isNull() & contains_all(F.col("text"), keywords))
-        head = batch_preview(
-            matches.select("source", "arrived_at", "line_id", display_line(F.col("title"), label).alias("line")),
-            ARRIVAL_ORDER,
-        )
+        shown = matches.select("source", "arrived_at", "line_id", display_line(F.col("title"), label).alias("line"))
+        head = batch_preview(shown.distinct(), ARRIVAL_ORDER)
         rows = head.select("source", "n", "line", "more").collect()
         print_preview(rows, batch_id, emit)
         if rows:
@@ -412,11 +411,11 @@ def arrival_windows(
     log = BatchLog(spark, out_root, WINDOW_ROW)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        c = classify_articles(dedupe_deliveries(batch))
+        c = classify_articles(batch.select("line_id", "arrived_at", "value"))
         secs = F.unix_seconds(F.col("arrived_at"))
         start_ts = F.timestamp_seconds(secs - F.pmod(secs, F.lit(interval_seconds)))
-        log.write_batch(c.select(start_ts.alias("batch_start"), "line_id", F.col("reason").isNull().alias("article")),
-                        batch_id)
+        marked = c.select(start_ts.alias("batch_start"), "line_id", F.col("reason").isNull().alias("article"))
+        log.write_batch(marked.distinct(), batch_id)
 
     return start(read_feed(spark, landing, files_per_batch), process, checkpoint, trigger,
                  interval=f"{interval_seconds} seconds", name="arrival_windows")

@@ -62,7 +62,8 @@ def test_to_cells_skips_unwritable_rows(spark):
 
 def test_upsert_changes(spark):
     store = spark.createDataFrame([("a", "t", "x"), ("b", "t", None)], "id string, title string, text string")
-    latest = spark.createDataFrame([("a", "t", "x"), ("b", "t", "y"), ("c", "t", "z")], "id string, title string, text string")
-    counts = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "id string, lines long")
-    got = {r["id"]: r["change"] for r in C.upsert_changes(store, latest, counts).collect()}
+    latest = spark.createDataFrame(
+        [("a", "t", "x", 1), ("b", "t", "y", 2), ("c", "t", "z", 3)], "id string, title string, text string, lines long"
+    )
+    got = {r["id"]: r["change"] for r in C.upsert_changes(store, latest).collect()}
     assert got == {"a": "unchanged", "b": "update", "c": "insert"}
