@@ -64,7 +64,9 @@ def global_positions(
 
     With ``weight``, the position is the sum of ``weight`` over all rows before
     it (an exclusive prefix sum), e.g. the first element number of each file.
-    ``order`` should be a total order; ties get adjacent positions.
+    Rows that tie on ``order`` get adjacent positions in arbitrary order; a
+    seeded random tiebreaker spreads a large run of ties (say, a third of the
+    rows being identical copies) over many slices instead of one.
 
     The numbered rows are checkpointed so that a lost executor cannot renumber
     a slice differently on recomputation.
@@ -73,13 +75,15 @@ def global_positions(
     checkpoint_root(spark)
     if slices is None:
         slices = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    ordered = df.repartitionByRange(slices, *order).sortWithinPartitions(*order)
+    keys = [*order, "_tie"]
+    ordered = df.withColumn("_tie", F.rand(17))
+    ordered = ordered.repartitionByRange(slices, *keys).sortWithinPartitions(*keys)
     ordered = ordered.withColumn("_slice", F.spark_partition_id())
     if weight is None:
         local = F.monotonically_increasing_id() - F.shiftleft(F.col("_slice").cast("long"), 33)
         ordered = ordered.withColumn("_local", local).withColumn("_w", F.lit(1).cast("long"))
     else:
-        w = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        w = Window.partitionBy("_slice").orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
         ordered = ordered.withColumn("_w", F.col(weight).cast("long")).withColumn(
             "_local", F.coalesce(F.sum("_w").over(w), F.lit(0)).cast("long")
         )
@@ -99,4 +103,4 @@ def global_positions(
     out = numbered.join(F.broadcast(starts), "_slice").withColumn(
         name, (F.col("_start") + F.col("_local")).cast("long")
     )
-    return out.drop("_slice", "_local", "_w", "_start")
+    return out.drop("_slice", "_local", "_w", "_start", "_tie")
