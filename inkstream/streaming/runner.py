@@ -16,11 +16,21 @@ def start(
 ) -> StreamingQuery:
     """Run ``process(batch_df, batch_id)`` for every micro-batch of ``stream``.
 
+    Each batch is coalesced to at most the cluster's default parallelism: a
+    batch of many small landing files would otherwise run one tiny task per
+    file in every stage, while a batch with fewer partitions than cores is
+    left as it is.
+
     ``trigger="available_now"`` processes everything present at start, in as
     many batches as the source's rate limit asks for, then stops by itself.
     ``trigger="interval"`` runs a batch every ``interval`` until stopped.
     """
-    w = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    parallelism = max(1, stream.sparkSession.sparkContext.defaultParallelism)
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        process(batch.coalesce(parallelism), batch_id)
+
+    w = stream.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint)
     if name:
         w = w.queryName(name)
     if trigger == "available_now":
