@@ -49,10 +49,25 @@ def dedupe_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out).select("line_id", "arrived_at", "source", "value")
 
 
-def parse_articles(spark: SparkSession, folder: str) -> DataFrame:
-    """Strictly parsed (line_id, id, title, text) of every valid feed line."""
+def parse_articles(spark: SparkSession, folder: str, on_error: str = "quarantine") -> DataFrame:
+    """Write the strictly parsed (line_id, id, title, text) of every valid feed line, and the quarantine.
+
+    Each line is parsed once; with ``on_error="fail"`` the first invalid line
+    fails the job instead.
+    """
     lines = table(spark, folder, "wire_lines")
-    return FD.dedupe_deliveries(FD.parse_articles(lines, keep=("line_id",)))
+    out = work_path(spark, "articles")
+    if on_error == "fail":
+        FD.dedupe_deliveries(FD.parse_articles(lines, keep=("line_id",), on_error="fail")).write.parquet(f"{out}/articles")
+        return spark.read.parquet(f"{out}/articles")
+    c = FD.classify_articles(lines).persist()
+    try:
+        FD.dedupe_deliveries(FD.quarantine_lines(c)).write.parquet(f"{out}/quarantine")
+        valid = c.filter(F.col("reason").isNull()).select("line_id", "id", "title", "text")
+        FD.dedupe_deliveries(valid).write.parquet(f"{out}/articles")
+    finally:
+        c.unpersist()
+    return spark.read.parquet(f"{out}/articles")
 
 
 def quarantine_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,9 +89,17 @@ def parse_full_articles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_title(spark: SparkSession, folder: str) -> DataFrame:
-    """Each feed line's title as text, whatever its JSON type (lines without one excluded)."""
-    t = FD.extract_title(table(spark, folder, "wire_lines"))
-    return FD.dedupe_deliveries(t.filter(F.col("reason").isNull()).select("line_id", "title"))
+    """Write each feed line's title as text, whatever its JSON type; lines without one go to quarantine."""
+    t = FD.extract_title(table(spark, folder, "wire_lines"), keep=("line_id", "source", "value")).persist()
+    out = work_path(spark, "titles")
+    try:
+        bad = t.filter(F.col("reason").isNotNull()).select("line_id", "source", "value", "reason")
+        FD.dedupe_deliveries(bad).write.parquet(f"{out}/quarantine")
+        good = t.filter(F.col("reason").isNull()).select("line_id", "title")
+        FD.dedupe_deliveries(good).write.parquet(f"{out}/titles")
+    finally:
+        t.unpersist()
+    return spark.read.parquet(f"{out}/titles")
 
 
 def revision_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -204,10 +227,16 @@ def upsert_changes(spark: SparkSession, folder: str, keywords: Sequence[str] = D
 
 def merge_into_store(spark: SparkSession, folder: str, keywords: Sequence[str] = DEFAULT_KEYWORDS) -> DataFrame:
     """Write the feed's keyword matches as new cell versions and read the merged store."""
-    latest = feed_latest_matches(table(spark, folder, "wire_lines"), keywords).drop("lines")
-    segment = work_path(spark, "store-segment")
-    write_article_versions(latest, segment)
-    merged = read_cells(spark, f"{folder.rstrip('/')}/store_cells.parquet", segment)
+    lines = FD.classify_articles(table(spark, folder, "wire_lines")).persist()
+    out = work_path(spark, "merge")
+    try:
+        FD.dedupe_deliveries(FD.quarantine_lines(lines)).write.parquet(f"{out}/quarantine")
+        valid = lines.filter(F.col("reason").isNull() & contains_all(F.col("text"), keywords))
+        latest = _latest_by_key(valid, ["id"], list(FD.ARRIVAL_ORDER), ["title", "text"])
+        write_article_versions(latest, f"{out}/segment")
+    finally:
+        lines.unpersist()
+    merged = read_cells(spark, f"{folder.rstrip('/')}/store_cells.parquet", f"{out}/segment")
     return C.store_rows(merged).select("id", "title", "text")
 
 
@@ -263,17 +292,34 @@ def archive_validation(spark: SparkSession, folder: str) -> DataFrame:
     return A.validate_archives(table(spark, folder, "article_archives"))
 
 
+def _parsed_archives(spark: SparkSession, folder: str, out: str) -> tuple[DataFrame, DataFrame]:
+    """Parse every archive once (persisted) and write the rejected files' report."""
+    files = table(spark, folder, "article_archives")
+    parsed = A.parse_archives(files).persist()
+    A.rejected_files(parsed).write.parquet(f"{out}/rejected")
+    return files, parsed
+
+
 def scan_json_array(spark: SparkSession, folder: str) -> DataFrame:
-    """Object elements of readable archives under the fixed article schema."""
-    return A.scan_json_array(table(spark, folder, "article_archives"))
+    """Write object elements of readable archives under the fixed article schema; report rejected files."""
+    out = work_path(spark, "archive-scan")
+    files, parsed = _parsed_archives(spark, folder, out)
+    try:
+        A.scan_json_array(files, parsed).write.parquet(f"{out}/articles")
+    finally:
+        parsed.unpersist()
+    return spark.read.parquet(f"{out}/articles")
 
 
 def archive_to_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Write every archived element as one JSON line and return (path, position, value)."""
-    lines = A.archive_lines(table(spark, folder, "article_archives"))
     out = work_path(spark, "archive-lines")
-    lines.write.parquet(f"{out}/index")
-    lines.select("value").write.text(f"{out}/lines")
+    files, parsed = _parsed_archives(spark, folder, out)
+    try:
+        A.archive_lines(files, parsed).write.parquet(f"{out}/index")
+    finally:
+        parsed.unpersist()
+    spark.read.parquet(f"{out}/index").select("value").write.text(f"{out}/lines")
     return spark.read.parquet(f"{out}/index")
 
 
@@ -293,32 +339,40 @@ def encode_records(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _publish_archives(spark: SparkSession, folder: str, topic_root: str) -> tuple[DataFrame, DataFrame]:
-    files = table(spark, folder, "article_archives")
-    e = A.archive_elements(files, keyed=True)
-    records = e.select("key", A.element_json(F.col("element")).alias("value"))
-    receipts = TopicLog(spark, topic_root).publish(records, NEWS)
-    return records, receipts
+def _publish_archives(spark: SparkSession, folder: str, out: str) -> TopicLog:
+    """Publish every element of the readable archives to ``out/topic``; report rejected files."""
+    files, parsed = _parsed_archives(spark, folder, out)
+    log = TopicLog(spark, f"{out}/topic")
+    try:
+        e = A.archive_elements(files, keyed=True, parsed=parsed)
+        log.publish(e.select("key", A.element_json(F.col("element")).alias("value")), NEWS)
+    finally:
+        parsed.unpersist()
+    return log
 
 
 def publish_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Publish every archived element to a fresh news topic; report key, value and placement."""
-    records, receipts = _publish_archives(spark, folder, work_path(spark, "topic"))
-    return receipts.join(records, "key").select("key", "value", "partition", "offset")
+    log = _publish_archives(spark, folder, work_path(spark, "publish"))
+    return TP.decode_messages(log.read(NEWS)).select("key", "value", "partition", "offset")
 
 
 def publish_receipts(spark: SparkSession, folder: str) -> DataFrame:
     """Where each published archive message landed: partition and offset."""
-    _, receipts = _publish_archives(spark, folder, work_path(spark, "topic"))
-    return receipts
+    log = _publish_archives(spark, folder, work_path(spark, "publish"))
+    return TP.decode_messages(log.read(NEWS)).select("key", "partition", "offset")
 
 
 def archive_filter_store(spark: SparkSession, folder: str, keywords: Sequence[str] = DEFAULT_KEYWORDS) -> DataFrame:
     """Scan archives, keep valid keyword matches and write the last one per id to a keyed table."""
-    arts = A.archive_articles(table(spark, folder, "article_archives"))
     out = work_path(spark, "archive-store")
-    arts.filter(~F.col("valid")).select("path", "position").write.parquet(f"{out}/quarantine")
-    A.rejected_files(table(spark, folder, "article_archives")).write.parquet(f"{out}/rejected")
-    m = arts.filter(F.col("valid") & contains_all(F.col("text"), keywords))
-    _latest_by_key(m, ["id"], ["path", "position"], ["title", "text"]).write.parquet(f"{out}/table")
+    files, parsed = _parsed_archives(spark, folder, out)
+    try:
+        arts = A.archive_articles(files, parsed).persist()
+        arts.filter(~F.col("valid")).select("path", "position").write.parquet(f"{out}/quarantine")
+        m = arts.filter(F.col("valid") & contains_all(F.col("text"), keywords))
+        _latest_by_key(m, ["id"], ["path", "position"], ["title", "text"]).write.parquet(f"{out}/table")
+        arts.unpersist()
+    finally:
+        parsed.unpersist()
     return spark.read.parquet(f"{out}/table")

@@ -124,3 +124,25 @@ def test_keyed_table_generations(spark, scratch):
     kt.write_batch(spark.createDataFrame([("a", 1), ("a", 3), ("b", 2)], schema), 0)
     kt.write_batch(spark.createDataFrame([("a", 2)], schema), 1)
     assert {tuple(r) for r in kt.read().collect()} == {("a", 3), ("b", 2)}
+
+
+def test_relay_to_landing_round_trips_through_text_lines(spark, scratch):
+    from inkstream.sources.batch_log import BatchLog
+    from inkstream.sources.landing import read_text_lines
+
+    log = TopicLog(spark, f"{scratch}/topic")
+    # Message values made up for the test: a line break cannot be relayed as one line.
+    values = ['{"id": "a", "title": "é"}', "  spaced  ", "two\nlines", "", '{"x": "\\n"}']
+    log.publish(spark.createDataFrame(list(enumerate(values)), "key long, value string"), "news")
+    q = jobs.relay_to_landing(spark, log.root, "news", f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck")
+    q.awaitTermination()
+    relayed = sorted(r["value"] for r in BatchLog(spark, f"{scratch}/out/relayed", jobs.RELAY_ROW).read().collect())
+    assert relayed == sorted(v for v in values if "\n" not in v)
+    rejects = [r["reason"] for r in BatchLog(spark, f"{scratch}/out/quarantine", jobs.MESSAGE_REJECT).read().collect()]
+    assert rejects == ["line_break"]
+    # Read the landing folder back as a stream of raw text lines.
+    stream = read_text_lines(spark, f"{scratch}/landing")
+    q = jobs.record_stream(stream, f"{scratch}/lines", f"{scratch}/ck-lines")
+    q.awaitTermination()
+    back = sorted(r["value"] for r in spark.read.parquet(f"{scratch}/lines").collect())
+    assert back == relayed
