@@ -21,7 +21,11 @@ def land(spark, landing: str, files: list[list[tuple[int, str]]], start: int = 0
     base = dt.datetime(2026, 3, 1)
     for k, lines in enumerate(files, start=start):
         source = f"feed/file-{k:03d}.jsonl"
-        rows = [(lid, base + dt.timedelta(minutes=k, seconds=j), source, v) for j, (lid, v) in enumerate(lines)]
+        # A redelivery is an exact copy: it keeps the first delivery's arrival time.
+        first = {}
+        for j, (lid, _) in enumerate(lines):
+            first.setdefault(lid, j)
+        rows = [(lid, base + dt.timedelta(minutes=k, seconds=first[lid]), source, v) for lid, v in lines]
         spark.createDataFrame(rows, FEED_LINE).coalesce(1).write.mode("append").partitionBy("source").parquet(landing)
         for root, _, names in os.walk(landing):
             if root.endswith("file-%03d.jsonl" % k):

@@ -146,3 +146,23 @@ def test_relay_to_landing_round_trips_through_text_lines(spark, scratch):
     q.awaitTermination()
     back = sorted(r["value"] for r in spark.read.parquet(f"{scratch}/lines").collect())
     assert back == relayed
+
+
+def test_arrival_windows_with_interval_trigger(spark, scratch):
+    import datetime as dt
+
+    land(spark, f"{scratch}/landing", REVISIONS)
+    q = jobs.arrival_windows(spark, f"{scratch}/landing", f"{scratch}/w", f"{scratch}/ck", interval_seconds=3,
+                             trigger="interval", files_per_batch=1)
+    try:
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    got = {(r["batch_start"], r["lines"], r["articles"]) for r in jobs.window_report(spark, f"{scratch}/w").collect()}
+    base = dt.datetime(2026, 3, 1)
+    # File k arrives at minute k, its lines one second apart; a redelivered copy counts once.
+    assert got == {
+        (base, 2, 2),
+        (base + dt.timedelta(minutes=1), 2, 2),
+        (base + dt.timedelta(minutes=2), 3, 1),
+    }
