@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some of the named queries return.
+"""SQL (DuckDB dialect) stating what some of the named queries return.
 
 The tables are registered as views under their own names.  Only results that
 plain SQL can state are here; strict JSON validation and UTF-8 repair are

@@ -5,6 +5,7 @@ from hypothesis import strategies as st
 
 from inkstream.operators.keywords import filter_keywords, with_rule_matches
 
+# Articles made up for the test.
 ROWS = [
     ("1", "t", "big data"),
     ("2", "t", "data sets grow big"),
@@ -20,7 +21,7 @@ def _ids(df):
     return sorted(r["id"] for r in df.collect())
 
 
-def test_fixture_cases(spark):
+def test_substring_cases(spark):
     df = spark.createDataFrame(ROWS, "id string, title string, text string")
     assert _ids(filter_keywords(df, ["big", "data"])) == ["1", "2", "3"]
 

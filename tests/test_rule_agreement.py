@@ -1,12 +1,12 @@
-"""The feed jobs agree with the plain-Python statement of the article rules."""
+"""The feed jobs agree with a plain-Python statement of the article rules."""
 
 from collections import Counter
 
 from inkstream.plans import queries as Q
-from tests import reference as R
+from tests import rules as R
 
 
-def test_parse_articles_matches_reference(spark, tables):
+def test_parse_articles_matches_plain_rules(spark, tables):
     got = {r["line_id"]: (r["id"], r["title"], r["text"]) for r in Q.parse_articles(spark, tables).collect()}
     want = {}
     for r in R.distinct_lines(tables):
@@ -16,7 +16,7 @@ def test_parse_articles_matches_reference(spark, tables):
     assert got == want
 
 
-def test_quarantine_rows_match_reference(spark, tables):
+def test_quarantine_rows_match_plain_rules(spark, tables):
     got = {r["line_id"]: (r["reason"], r["value"], r["source"]) for r in Q.quarantine_rows(spark, tables).collect()}
     want = {}
     for r in R.distinct_lines(tables):
@@ -26,14 +26,14 @@ def test_quarantine_rows_match_reference(spark, tables):
     assert got == want
 
 
-def test_quarantine_report_matches_reference(spark, tables):
+def test_quarantine_report_matches_plain_rules(spark, tables):
     got = {r["reason"]: r["lines"] for r in Q.quarantine_report(spark, tables).collect()}
     want = Counter(R.article_reason(r["value"]) for r in R.distinct_lines(tables))
     want.pop(None, None)
     assert got == dict(want)
 
 
-def test_extract_title_matches_reference(spark, tables):
+def test_extract_title_matches_plain_rules(spark, tables):
     got = {r["line_id"]: r["title"] for r in Q.extract_title(spark, tables).collect()}
     want = {}
     for r in R.distinct_lines(tables):
@@ -43,7 +43,7 @@ def test_extract_title_matches_reference(spark, tables):
     assert got == want
 
 
-def test_revision_history_matches_reference(spark, tables):
+def test_revision_history_matches_plain_rules(spark, tables):
     got = {r["id"]: (r["revisions"], r["titles"], r["last_line_id"]) for r in Q.revision_history(spark, tables).collect()}
     by_id = {}
     for r in sorted(R.distinct_lines(tables), key=R.arrival_key):
@@ -54,7 +54,7 @@ def test_revision_history_matches_reference(spark, tables):
     assert got == want
 
 
-def test_upsert_changes_counts_match_reference(spark, tables):
+def test_upsert_changes_counts_match_plain_rules(spark, tables):
     got = {r["id"]: r["lines"] for r in Q.upsert_changes(spark, tables).collect()}
     counts = Counter()
     for r in R.distinct_lines(tables):
