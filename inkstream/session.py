@@ -23,12 +23,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     storage: if the setting is missing there, a fresh scratch folder is used
     and recorded in the session.  On a cluster the setting is required.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root and spark.sparkContext.master.startswith("local"):
         root = tempfile.mkdtemp(prefix="inkstream-")
-        spark.conf.set(CHECKPOINT_CONF, root)
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a folder on shared storage"
