@@ -30,7 +30,6 @@ from inkstream.operators.latest import global_positions, top_n_per_group
 from inkstream.operators.latest import latest_by_key as _latest_by_key
 from inkstream.plans.tables import table
 from inkstream.session import work_path
-from inkstream.sources.batch_log import BatchLog
 from inkstream.sources.cell_store import compact, read_cells, write_article_versions
 from inkstream.sources.keyed_table import KeyedTable
 from inkstream.sources.topic_log import TopicLog

@@ -166,3 +166,17 @@ def test_arrival_windows_with_interval_trigger(spark, scratch):
         (base + dt.timedelta(minutes=1), 2, 2),
         (base + dt.timedelta(minutes=2), 3, 1),
     }
+
+
+def test_restarted_line_stream_reads_each_file_once(spark, scratch):
+    from inkstream.sources.landing import read_feed
+
+    land(spark, f"{scratch}/landing", REVISIONS[:2])
+    for files in (REVISIONS[2:], []):
+        q = jobs.record_stream(read_feed(spark, f"{scratch}/landing", 1).select("line_id", "source", "value"),
+                               f"{scratch}/out", f"{scratch}/ck")
+        q.awaitTermination()
+        if files:
+            land(spark, f"{scratch}/landing", files, start=2)
+    got = sorted(r["line_id"] for r in spark.read.parquet(f"{scratch}/out").collect())
+    assert got == sorted(lid for f in REVISIONS for lid, _ in f)
