@@ -55,6 +55,17 @@ PREVIEW_ROW = T.StructType(
 )
 
 
+def topic_stream(spark: SparkSession, topic_source, topic: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream ``topic`` from the earliest offset of a topic-log folder or a topic object.
+
+    ``topic_source`` is a folder path (the Parquet topic log) or any object
+    with ``read_stream(topic)``, such as a ``KafkaTopic``.
+    """
+    if isinstance(topic_source, str):
+        return TopicLog(spark, topic_source).read_stream(topic, files_per_batch)
+    return topic_source.read_stream(topic)
+
+
 def article_table(spark: SparkSession, root: str) -> KeyedTable:
     """The keyed article table fed from the line feed (last line in arrival order wins)."""
     return KeyedTable(spark, root, ARTICLE_ROW, key=("id",), order=ARRIVAL_ORDER)
@@ -234,7 +245,7 @@ def stream_headlines(
         finally:
             t.unpersist()
 
-    stream = TopicLog(spark, topic_root).read_stream(topic, files_per_batch)
+    stream = topic_stream(spark, topic_root, topic, files_per_batch)
     return start(stream, process, checkpoint, trigger, name="headlines")
 
 
@@ -279,7 +290,7 @@ def topic_filter_store(
         finally:
             arts.unpersist()
 
-    stream = TopicLog(spark, topic_root).read_stream(topic, files_per_batch)
+    stream = topic_stream(spark, topic_root, topic, files_per_batch)
     return start(stream, process, table.checkpoint, trigger, name="topic_filter_store")
 
 
@@ -322,7 +333,7 @@ def relay_to_landing(
         finally:
             lines.unpersist()
 
-    stream = TopicLog(spark, topic_root).read_stream(topic)
+    stream = topic_stream(spark, topic_root, topic)
     return start(stream, process, checkpoint, trigger, name="relay")
 
 
