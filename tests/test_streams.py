@@ -180,3 +180,18 @@ def test_restarted_line_stream_reads_each_file_once(spark, scratch):
             land(spark, f"{scratch}/landing", files, start=2)
     got = sorted(r["line_id"] for r in spark.read.parquet(f"{scratch}/out").collect())
     assert got == sorted(lid for f in REVISIONS for lid, _ in f)
+
+
+def test_compaction_keeps_the_table_and_prunes_history(spark, scratch):
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField("id", T.StringType()), T.StructField("v", T.LongType())])
+    kt = KeyedTable(spark, f"{scratch}/kt", schema, order=("v",))
+    kt.write_batch(spark.createDataFrame([("a", 1), ("b", 2)], schema), 0)
+    kt.write_batch(spark.createDataFrame([("a", 3)], schema), 1)
+    assert kt.compact() == 1
+    assert {tuple(r) for r in kt.read().collect()} == {("a", 3), ("b", 2)}
+    kt.write_batch(spark.createDataFrame([("b", 5), ("c", 1), ("a", 2)], schema), 2)
+    assert {tuple(r) for r in kt.read().collect()} == {("a", 3), ("b", 5), ("c", 1)}
+    plan = kt.read()._jdf.queryExecution().executedPlan().toString()
+    assert "batch_id" in plan and "PartitionFilters" in plan
