@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from inkstream.functions import json_fields as J
 from inkstream.functions.codecs import key_hex, utf8_bytes
 from inkstream.functions.display import display_line
 from inkstream.functions.keywords import contains_all
@@ -25,7 +26,6 @@ from inkstream.operators import feed as FD
 from inkstream.operators import keywords as K
 from inkstream.operators import topic as TP
 from inkstream.operators.encode import encode_json_lines as _encode_json_lines
-from inkstream.functions import json_fields as J
 from inkstream.operators.latest import global_positions, top_n_per_group
 from inkstream.operators.latest import latest_by_key as _latest_by_key
 from inkstream.plans.tables import table
@@ -366,12 +366,12 @@ def archive_filter_store(spark: SparkSession, folder: str, keywords: Sequence[st
     """Scan archives, keep valid keyword matches and write the last one per id to a keyed table."""
     out = work_path(spark, "archive-store")
     files, parsed = _parsed_archives(spark, folder, out)
+    arts = A.archive_articles(files, parsed).persist()
     try:
-        arts = A.archive_articles(files, parsed).persist()
         arts.filter(~F.col("valid")).select("path", "position").write.parquet(f"{out}/quarantine")
         m = arts.filter(F.col("valid") & contains_all(F.col("text"), keywords))
         _latest_by_key(m, ["id"], ["path", "position"], ["title", "text"]).write.parquet(f"{out}/table")
-        arts.unpersist()
     finally:
+        arts.unpersist()
         parsed.unpersist()
     return spark.read.parquet(f"{out}/table")
