@@ -323,19 +323,31 @@ def archive_to_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def assign_ordinal(spark: SparkSession, folder: str) -> DataFrame:
-    """Each archived element keyed by its position across all readable files."""
-    return A.assign_ordinal(table(spark, folder, "article_archives"))
+    """Write each archived element keyed by its position across all readable files."""
+    out = work_path(spark, "ordinals")
+    files, parsed = _parsed_archives(spark, folder, out)
+    try:
+        A.assign_ordinal(files, parsed).write.parquet(f"{out}/keys")
+    finally:
+        parsed.unpersist()
+    return spark.read.parquet(f"{out}/keys")
 
 
 def encode_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Archived articles with a string title in message form, as hex."""
-    e = A.archive_elements(table(spark, folder, "article_archives"), keyed=True)
-    el = F.col("element")
-    is_string_title = J.field_type(el, "title") == "STRING"
-    return e.filter(is_string_title).select(
-        key_hex(F.col("key")).alias("key_hex"),
-        F.hex(utf8_bytes(J.field_string(el, "title"))).alias("value_hex"),
-    )
+    """Write archived articles with a string title in message form, as hex."""
+    out = work_path(spark, "records")
+    files, parsed = _parsed_archives(spark, folder, out)
+    try:
+        e = A.archive_elements(files, keyed=True, parsed=parsed)
+        el = F.col("element")
+        is_string_title = J.field_type(el, "title") == "STRING"
+        e.filter(is_string_title).select(
+            key_hex(F.col("key")).alias("key_hex"),
+            F.hex(utf8_bytes(J.field_string(el, "title"))).alias("value_hex"),
+        ).write.parquet(f"{out}/records")
+    finally:
+        parsed.unpersist()
+    return spark.read.parquet(f"{out}/records")
 
 
 def _publish_archives(spark: SparkSession, folder: str, out: str) -> TopicLog:

@@ -27,8 +27,6 @@ BATCH_QUERIES = [
     "topic_drop_republished",
     "topic_partition_summary",
     "archive_validation",
-    "assign_ordinal",
-    "encode_records",
 ]
 
 
