@@ -350,8 +350,11 @@ def encode_records(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{out}/records")
 
 
-def _publish_archives(spark: SparkSession, folder: str, out: str) -> TopicLog:
-    """Publish every element of the readable archives to ``out/topic``; report rejected files."""
+def publish_archive_table(spark: SparkSession, folder: str, out: str) -> TopicLog:
+    """Publish every element of the readable archives to the topic log ``out/topic``.
+
+    Archives are parsed once; rejected files are reported in ``out/rejected``.
+    """
     files, parsed = _parsed_archives(spark, folder, out)
     log = TopicLog(spark, f"{out}/topic")
     try:
@@ -364,13 +367,13 @@ def _publish_archives(spark: SparkSession, folder: str, out: str) -> TopicLog:
 
 def publish_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Publish every archived element to a fresh news topic; report key, value and placement."""
-    log = _publish_archives(spark, folder, work_path(spark, "publish"))
+    log = publish_archive_table(spark, folder, work_path(spark, "publish"))
     return TP.decode_messages(log.read(NEWS)).select("key", "value", "partition", "offset")
 
 
 def publish_receipts(spark: SparkSession, folder: str) -> DataFrame:
     """Where each published archive message landed: partition and offset."""
-    log = _publish_archives(spark, folder, work_path(spark, "publish"))
+    log = publish_archive_table(spark, folder, work_path(spark, "publish"))
     return TP.decode_messages(log.read(NEWS)).select("key", "partition", "offset")
 
 

@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkstream.functions.codecs import bytes_to_long
-from inkstream.operators import archives as A
-from inkstream.plans.tables import table
+from inkstream.plans.queries import publish_archive_table
 from inkstream.session import work_path
 from inkstream.sources.batch_log import BatchLog
-from inkstream.sources.topic_log import TopicLog
 from inkstream.streaming import jobs
 
 NEWS = "news"
@@ -19,10 +17,7 @@ NEWS = "news"
 def publish_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """(key, title) of every published archive element that has a title, read back from the topic."""
     scratch = work_path(spark, "roundtrip")
-    log = TopicLog(spark, f"{scratch}/topic")
-    files = table(spark, folder, "article_archives")
-    records = A.archive_elements(files, keyed=True).select("key", A.element_json(F.col("element")).alias("value"))
-    log.publish(records, NEWS)
+    log = publish_archive_table(spark, folder, scratch)
     q = jobs.stream_headlines(spark, log.root, NEWS, f"{scratch}/out", f"{scratch}/checkpoint", emit=lambda _l: None)
     q.awaitTermination()
     if q.exception() is not None:
