@@ -187,3 +187,36 @@ def micro_batch_report(lines: DataFrame, interval_seconds: int = 3) -> DataFrame
         F.count("*").alias("lines"),
         F.count(F.when(F.col("article"), True)).alias("articles"),
     )
+
+
+def quarantine_by_source(lines: DataFrame) -> DataFrame:
+    """Invalid deliveries per landing file and reason: which feeds send broken lines."""
+    c = classify_articles(lines.select("line_id", "source", "value"))
+    bad = c.filter(F.col("reason").isNotNull())
+    return bad.groupBy("source", "reason").agg(F.count_distinct("line_id").alias("lines"))
+
+
+def arrival_lag_report(lines: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """How long after discovery articles arrive, per UTC arrival day.
+
+    Per day: valid articles with a readable ``discoverDate``, the greatest lag
+    in seconds, and approximate median and 99th-percentile lags (the
+    percentile sketch merges partially, so a hot day does not load one task).
+    """
+    doc = F.col("_doc")
+    parsed = with_document(lines.select("line_id", "arrived_at", "value"))
+    discover = F.try_to_timestamp(
+        _typed(doc, "$.discoverDate", ("STRING",), "string"), F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSZ")
+    )
+    valid = parsed.filter(J.article_reason(F.col("value"), doc).isNull()).select(
+        "line_id", "arrived_at", discover.alias("discovered")
+    )
+    lag = (F.unix_micros(F.col("arrived_at")) - F.unix_micros(F.col("discovered"))) / 1e6
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("arrived_at")) / 86400).cast("int"))
+    timed = valid.filter(F.col("discovered").isNotNull()).dropDuplicates(["line_id"])
+    return timed.groupBy(day.alias("day")).agg(
+        F.count("*").alias("articles"),
+        F.max(lag).alias("max_lag_seconds"),
+        F.percentile_approx(lag, 0.5, accuracy).alias("median_lag_seconds"),
+        F.percentile_approx(lag, 0.99, accuracy).alias("p99_lag_seconds"),
+    )

@@ -118,6 +118,16 @@ def batch_head(spark: SparkSession, folder: str) -> DataFrame:
     return head.select("source", F.col("n").cast("int").alias("n"), "line_id")
 
 
+def quarantine_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Invalid feed lines per landing file and reason."""
+    return FD.quarantine_by_source(table(spark, folder, "wire_lines"))
+
+
+def arrival_lag_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per arrival day: how long after discovery the articles arrived."""
+    return FD.arrival_lag_report(table(spark, folder, "wire_lines"))
+
+
 def micro_batch_report(spark: SparkSession, folder: str, interval_seconds: int = 3) -> DataFrame:
     """Lines and valid articles per arrival window of ``interval_seconds``."""
     return FD.micro_batch_report(table(spark, folder, "wire_lines"), interval_seconds)

@@ -63,3 +63,39 @@ def test_upsert_changes_counts_match_plain_rules(spark, tables):
             if "big" in d["text"] and "data" in d["text"]:
                 counts[d["id"]] += 1
     assert got == dict(counts)
+
+
+def test_quarantine_by_source_matches_reference(spark, tables):
+    got = {(r["source"], r["reason"]): r["lines"] for r in Q.quarantine_by_source(spark, tables).collect()}
+    want = Counter()
+    for r in R.distinct_lines(tables):
+        reason = R.article_reason(r["value"])
+        if reason is not None:
+            want[(r["source"], reason)] += 1
+    assert got == dict(want)
+
+
+def test_arrival_lag_report(spark, tables):
+    import datetime as dt
+
+    lags = {}
+    for r in R.distinct_lines(tables):
+        if R.article_reason(r["value"]) is not None:
+            continue
+        d = R.article(r["value"]).get("discoverDate")
+        if not isinstance(d, str) or len(d) != 28:
+            continue
+        try:
+            disc = dt.datetime.strptime(d, "%Y-%m-%dT%H:%M:%S.%f%z")
+        except ValueError:
+            continue
+        day = r["arrived_at"].astimezone(dt.timezone.utc).date()
+        lags.setdefault(day, []).append((r["arrived_at"] - disc).total_seconds())
+    got = {r["day"]: r for r in Q.arrival_lag_report(spark, tables).collect()}
+    assert set(got) == set(lags)
+    for day, xs in lags.items():
+        xs.sort()
+        row = got[day]
+        assert row["articles"] == len(xs)
+        assert abs(row["max_lag_seconds"] - xs[-1]) < 1e-6
+        assert xs[0] <= row["median_lag_seconds"] <= xs[-1]
