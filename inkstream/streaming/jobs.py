@@ -23,7 +23,7 @@ from inkstream.sources.batch_log import BatchLog
 from inkstream.sources.keyed_table import KeyedTable
 from inkstream.sources.landing import read_feed
 from inkstream.sources.topic_log import TopicLog
-from inkstream.streaming.preview import batch_preview, print_preview
+from inkstream.streaming.preview import batch_preview, preview_rows, print_preview
 from inkstream.streaming.runner import start
 
 DEFAULT_KEYWORDS = ("big", "data")
@@ -119,11 +119,11 @@ def filter_and_store(
             sinks.quarantine.write_batch(dedupe_deliveries(lines.filter(F.col("reason").isNotNull())), batch_id)
             matches = lines.filter(F.col("reason").isNull() & contains_all(F.col("text"), keywords))
             shown = matches.select("source", "arrived_at", "line_id", display_line(F.col("title"), label).alias("line"))
-            head = batch_preview(shown.distinct(), ARRIVAL_ORDER)
-            rows = head.select("source", "n", "line", "more").collect()
+            rows = preview_rows(shown, ARRIVAL_ORDER)
             print_preview(rows, batch_id, emit)
-            if sinks.preview is not None:
-                sinks.preview.write_batch(head, batch_id)
+            if sinks.preview is not None and rows:
+                kept = [(r["source"], r["n"], r["line"], r["more"]) for r in rows]
+                sinks.preview.write_batch(spark.createDataFrame(kept, PREVIEW_ROW), batch_id)
             sinks.table.write_batch(matches, batch_id)
         finally:
             lines.unpersist()
@@ -372,11 +372,11 @@ def console_preview(
         lines = classify_articles(batch)
         matches = lines.filter(F.col("reason").isNull() & contains_all(F.col("text"), keywords))
         shown = matches.select("source", "arrived_at", "line_id", display_line(F.col("title"), label).alias("line"))
-        head = batch_preview(shown.distinct(), ARRIVAL_ORDER)
-        rows = head.select("source", "n", "line", "more").collect()
+        rows = preview_rows(shown, ARRIVAL_ORDER)
         print_preview(rows, batch_id, emit)
         if rows:
-            log.write_batch(spark.createDataFrame(rows, PREVIEW_ROW), batch_id)
+            kept = [(r["source"], r["n"], r["line"], r["more"]) for r in rows]
+            log.write_batch(spark.createDataFrame(kept, PREVIEW_ROW), batch_id)
 
     return start(read_feed(spark, landing, files_per_batch), process, checkpoint, trigger, name="console")
 
