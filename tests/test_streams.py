@@ -195,3 +195,33 @@ def test_compaction_keeps_the_table_and_prunes_history(spark, scratch):
     assert {tuple(r) for r in kt.read().collect()} == {("a", 3), ("b", 5), ("c", 1)}
     plan = kt.read()._jdf.queryExecution().executedPlan().toString()
     assert "batch_id" in plan and "PartitionFilters" in plan
+
+
+def test_failed_batch_is_retried_for_every_sink(spark, scratch):
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    from inkstream.sources.batch_log import BatchLog
+
+    land(spark, f"{scratch}/landing", REVISIONS)
+    schema = T.StructType([T.StructField("sink", T.StringType()), T.StructField("line_id", T.LongType())])
+    logs = {n: BatchLog(spark, f"{scratch}/sink-{n}", schema) for n in ("a", "b")}
+    failures = {"left": 1}
+
+    def sink(name):
+        def write(df, batch_id):
+            logs[name].write_batch(df.select(F.lit(name).alias("sink"), "line_id"), batch_id)
+            if name == "b" and batch_id == 1 and failures["left"]:
+                failures["left"] -= 1
+                raise RuntimeError("sink b failed after writing")
+
+        return write
+
+    sinks = {n: sink(n) for n in logs}
+    q = jobs.fan_out(spark, f"{scratch}/landing", sinks, f"{scratch}/ck", files_per_batch=1)
+    with pytest.raises(Exception):
+        q.awaitTermination()
+    q = jobs.fan_out(spark, f"{scratch}/landing", sinks, f"{scratch}/ck", files_per_batch=1)
+    q.awaitTermination()
+    for name, log in logs.items():
+        assert sorted(r["line_id"] for r in log.read().collect()) == [0, 1, 2, 3], name
