@@ -113,6 +113,16 @@ def _typed(doc, path: str, accepted: tuple[str, ...], target: str):
     return F.when(ok, F.try_variant_get(doc, path, target))
 
 
+def _local_time(text):
+    """``yyyy-MM-ddTHH:mm:ss`` text as a timestamp without zone; anything else NULL.
+
+    The text is cast straight to ``timestamp_ntz``, so no session time zone
+    (and no daylight-saving gap) is involved.
+    """
+    ok = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$")
+    return F.when(ok, text.try_cast("timestamp_ntz"))
+
+
 _INTEGRAL = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 _NUMBER = _INTEGRAL + ("DECIMAL", "DOUBLE", "FLOAT")
 
@@ -130,11 +140,7 @@ def parse_full_articles(lines: DataFrame) -> DataFrame:
     return parsed.filter(J.article_reason(F.col("value"), doc).isNull()).select(
         "line_id",
         J.field_string(doc, "id").alias("id"),
-        F.try_to_timestamp(
-            _typed(doc, "$.publishDate", ("STRING",), "string"), F.lit("yyyy-MM-dd'T'HH:mm:ss")
-        )
-        .cast("timestamp_ntz")
-        .alias("publishDate"),
+        _local_time(_typed(doc, "$.publishDate", ("STRING",), "string")).alias("publishDate"),
         F.try_to_timestamp(discover, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSZ")).alias("discoverDate"),
         J.field_string(doc, "title").alias("title"),
         _typed(doc, "$.language", ("STRING",), "string").alias("language"),
