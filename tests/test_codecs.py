@@ -34,3 +34,13 @@ def test_display_line(spark):
         "Article{title='it's'}",
         "Article{title='null'}",
     ]
+
+
+def test_message_encoding_inverts_decoding(spark):
+    from inkstream.operators.topic import decode_messages, encode_messages
+
+    df = spark.createDataFrame([(258, "é"), (-1, None), (None, "x")], "key long, value string")
+    msgs = encode_messages(df).select("key", "value", F.lit("news").alias("topic"), F.lit(0).alias("partition"),
+                                      F.lit(0).cast("long").alias("offset"))
+    back = decode_messages(msgs).select("key", "value")
+    assert [tuple(r) for r in back.collect()] == [tuple(r) for r in df.collect()]

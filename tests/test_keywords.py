@@ -52,3 +52,16 @@ def test_adding_a_keyword_never_adds_rows(spark, keywords, extra):
     more = set(_ids(filter_keywords(df, keywords + [extra])))
     assert more <= base
     assert set(_ids(filter_keywords(df, list(reversed(keywords))))) == base
+
+
+def test_array_keywords_match_like_a_list(spark):
+    from pyspark.sql import functions as F
+
+    from inkstream.functions.keywords import contains_all, contains_all_of_array
+
+    df = spark.createDataFrame(ROWS, "id string, title string, text string")
+    for kws in (["big", "data"], [], [""], ["data", "data"], ["Big"]):
+        arr = F.array(*[F.lit(k) for k in kws]).cast("array<string>")
+        a = sorted(r["id"] for r in df.filter(contains_all(F.col("text"), kws)).collect())
+        b = sorted(r["id"] for r in df.filter(contains_all_of_array(F.col("text"), arr)).collect())
+        assert a == b, kws

@@ -225,3 +225,12 @@ def test_failed_batch_is_retried_for_every_sink(spark, scratch):
     q.awaitTermination()
     for name, log in logs.items():
         assert sorted(r["line_id"] for r in log.read().collect()) == [0, 1, 2, 3], name
+
+
+def test_landing_folder_reads_as_a_table(spark, scratch):
+    from inkstream.sources.landing import read_feed_batch
+
+    land(spark, f"{scratch}/landing", REVISIONS)
+    rows = read_feed_batch(spark, f"{scratch}/landing").collect()
+    assert sorted(r["line_id"] for r in rows) == [0, 1, 2, 3, 3, 4, 5, 6]
+    assert {r["source"] for r in rows} == {"feed/file-000.jsonl", "feed/file-001.jsonl", "feed/file-002.jsonl"}
