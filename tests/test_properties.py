@@ -12,6 +12,7 @@ SCHEMA = T.StructType(
     [T.StructField("id", T.StringType()), T.StructField("text", T.StringType()), T.StructField("seq", T.LongType())]
 )
 
+# Revisions generated for the test: ids from a small alphabet so that keys collide.
 rows = st.lists(st.tuples(st.sampled_from("abcd"), st.text(max_size=5)), min_size=1, max_size=12)
 
 

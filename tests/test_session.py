@@ -5,6 +5,7 @@ import pytest
 from inkstream.session import checkpoint_root, work_path
 
 
+# Stand-ins for a session, made up for the test: only the settings the helpers read.
 class _Conf:
     def __init__(self, value):
         self.value = value
