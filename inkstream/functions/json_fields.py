@@ -98,11 +98,14 @@ def article_reason(raw: Column, doc: Column) -> Column:
     )
 
 
-def title_reason(raw: Column, doc: Column) -> Column:
-    """First reason the line has no readable ``title``, NULL when it has one."""
+def title_reason(raw: Column, doc: Column, name: str = "title") -> Column:
+    """First reason the line has no readable field ``name``, NULL when it has one.
+
+    The reason for an absent field is ``missing_<name>``.
+    """
     return (
         F.when(doc.isNull(), _unparsed_reason(raw))
-        .when(field(doc, "title").isNotNull(), F.lit(None).cast("string"))
+        .when(field(doc, name).isNotNull(), F.lit(None).cast("string"))
         .when(~_is_object(doc), F.lit("not_object"))
-        .otherwise(F.lit("missing_title"))
+        .otherwise(F.lit(f"missing_{name}"))
     )

@@ -88,20 +88,30 @@ def matching_articles(lines: DataFrame, keywords, keep=("line_id", "arrived_at")
     return arts.filter(contains_all(F.col("text"), keywords))
 
 
-def extract_title(df: DataFrame, value: str = "value", keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
-    """Each line's ``title`` as text whatever its JSON type, plus ``reason``.
+def extract_title(
+    df: DataFrame,
+    value: str = "value",
+    keep: tuple[str, ...] = ("line_id",),
+    field: str = "title",
+    on_error: str = "quarantine",
+) -> DataFrame:
+    """Each line's ``field`` (default ``title``) as text whatever its JSON type, plus ``reason``.
 
     A JSON string is returned as is, a number or boolean as its JSON text, JSON
     null as ``null`` and an object or array as compact JSON.  Rows with a
-    non-NULL ``reason`` have no readable title and belong in quarantine.
+    non-NULL ``reason`` have no readable value and belong in quarantine; with
+    ``on_error="fail"`` the first such line fails the job instead.
     """
+    if on_error not in ("quarantine", "fail"):
+        raise ValueError("on_error must be 'quarantine' or 'fail'")
     doc = F.col("_doc")
     parsed = with_document(df, value)
-    return parsed.select(
-        *keep,
-        J.title_reason(F.col(value), doc).alias("reason"),
-        J.json_text(J.field(doc, "title")).alias("title"),
-    )
+    reason = J.title_reason(F.col(value), doc, field)
+    text = J.json_text(J.field(doc, field))
+    if on_error == "fail":
+        guard = F.when(reason.isNotNull(), F.raise_error(F.concat(F.lit("unreadable line: "), reason)))
+        return parsed.select(*keep, F.lit(None).cast("string").alias("reason"), F.coalesce(guard, text).alias(field))
+    return parsed.select(*keep, reason.alias("reason"), text.alias(field))
 
 
 def _typed(doc, path: str, accepted: tuple[str, ...], target: str):

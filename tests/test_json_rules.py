@@ -71,3 +71,11 @@ def test_titles(spark):
     df = spark.createDataFrame([(i, v) for i, (v, _, _) in enumerate(TITLES)], "line_id long, value string")
     got = {r["line_id"]: (r["reason"], r["title"] if r["reason"] is None else None) for r in FD.extract_title(df).collect()}
     assert got == {i: (reason, title) for i, (_, reason, title) in enumerate(TITLES)}
+
+
+def test_other_fields_and_fail_mode(spark):
+    df = spark.createDataFrame([(1, '{"url": 5, "title": "t"}'), (2, '{"title": "t"}')], "line_id long, value string")
+    got = {r["line_id"]: (r["reason"], r["url"]) for r in FD.extract_title(df, field="url").collect()}
+    assert got[1] == (None, "5") and got[2][0] == "missing_url"
+    with pytest.raises(Exception, match="unreadable line"):
+        FD.extract_title(df, field="url", on_error="fail").collect()
