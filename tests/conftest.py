@@ -33,7 +33,7 @@ def data_dir():
 def tables(request, data_dir):
     folder = os.path.join(data_dir, request.param)
     if not os.path.isdir(folder):
-        folder = os.path.join(os.path.dirname(data_dir.rstrip("/")), request.param)
+        pytest.skip(f"no {request.param} tables under TEST_DATA_DIR")
     return folder
 
 
