@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from inkstream.session import path_exists
+
 
 class BatchLog:
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, partition_by: tuple[str, ...] = ()):
@@ -46,4 +48,7 @@ class BatchLog:
         )
 
     def read(self) -> DataFrame:
+        """Every row written so far; empty, with the schema, before the first batch."""
+        if not path_exists(self.spark, self.path):
+            return self.spark.createDataFrame([], self.full_schema)
         return self.spark.read.schema(self.full_schema).parquet(self.path)

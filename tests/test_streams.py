@@ -234,3 +234,18 @@ def test_landing_folder_reads_as_a_table(spark, scratch):
     rows = read_feed_batch(spark, f"{scratch}/landing").collect()
     assert sorted(r["line_id"] for r in rows) == [0, 1, 2, 3, 3, 4, 5, 6]
     assert {r["source"] for r in rows} == {"feed/file-000.jsonl", "feed/file-001.jsonl", "feed/file-002.jsonl"}
+
+
+def test_logs_read_empty_before_any_batch(spark, scratch):
+    from inkstream.sources.batch_log import BatchLog
+
+    log = BatchLog(spark, f"{scratch}/never-written", jobs.PREVIEW_ROW)
+    assert log.read().count() == 0
+    assert log.read().columns == ["source", "n", "line", "more", "batch_id"]
+
+
+def test_no_matches_leaves_empty_preview_and_table(spark, scratch):
+    land(spark, f"{scratch}/landing", [[(1, article_line("a", "nothing here"))]])
+    sinks = _run(spark, scratch, 1, "t")
+    assert sinks.table.read().count() == 0
+    assert sinks.preview.read().count() == 0
