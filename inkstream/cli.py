@@ -6,6 +6,8 @@
   article's headline.
 * ``publish``: load archive files into a topic, one message per article keyed
   by its position, and write the receipts.
+* ``compact-table`` and ``compact-store``: maintenance, so reads of the keyed
+  article table and of the cell store stop growing with history.
 
 Every path should be on storage the whole cluster shares.
 """
@@ -45,6 +47,13 @@ def _parser() -> argparse.ArgumentParser:
     pb.add_argument("--topic-log", required=True)
     pb.add_argument("--topic", default="news")
     pb.add_argument("--receipts", required=True)
+
+    ct = sub.add_parser("compact-table", help="write a base of the keyed article table")
+    ct.add_argument("--table", required=True)
+
+    cs = sub.add_parser("compact-store", help="write the visible cells of a cell store to a new location")
+    cs.add_argument("--cells", required=True, nargs="+")
+    cs.add_argument("--out", required=True)
     return p
 
 
@@ -65,6 +74,13 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
             files_per_batch=args.files_per_batch, trigger=trigger,
         )
         q.awaitTermination()
+    elif args.command == "compact-table":
+        upto = jobs.article_table(spark, args.table).compact()
+        print(f"base covers batches up to {upto}")
+    elif args.command == "compact-store":
+        from inkstream.sources.cell_store import compact, read_cells
+
+        compact(read_cells(spark, *args.cells), args.out)
     elif args.command == "headlines":
         trigger, _ = _trigger(args.interval)
         q = jobs.stream_headlines(spark, args.topic_log, args.topic, args.out, args.checkpoint, trigger=trigger)

@@ -50,3 +50,23 @@ def test_filter_and_store_command(spark, scratch):
               "--quarantine", f"{scratch}/q", "--reset"], spark)
     rows = jobs.article_table(spark, f"{scratch}/table").read().collect()
     assert [(r["id"], r["text"]) for r in rows] == [("a", "big data")]
+
+
+def test_compaction_commands(spark, scratch):
+    import datetime as dt
+
+    from inkstream.schemas import STORE_CELL
+    from inkstream.sources.cell_store import read_cells
+
+    land(spark, f"{scratch}/landing", [[(1, article_line("a", "big data one"))], [(2, article_line("a", "big data two"))]])
+    cli.main(["filter-and-store", "--landing", f"{scratch}/landing", "--table", f"{scratch}/table",
+              "--quarantine", f"{scratch}/q", "--files-per-batch", "1", "--reset"], spark)
+    cli.main(["compact-table", "--table", f"{scratch}/table"], spark)
+    rows = jobs.article_table(spark, f"{scratch}/table").read().collect()
+    assert [(r["id"], r["text"]) for r in rows] == [("a", "big data two")]
+    # Cells made up for the test: two versions of one cell.
+    t = dt.datetime(2026, 3, 1)
+    cells = [("a", "main", "Title", b"old", t), ("a", "main", "Title", b"new", t + dt.timedelta(seconds=1))]
+    spark.createDataFrame(cells, STORE_CELL).write.parquet(f"{scratch}/cells")
+    cli.main(["compact-store", "--cells", f"{scratch}/cells", "--out", f"{scratch}/compacted"], spark)
+    assert [bytes(r["value"]) for r in read_cells(spark, f"{scratch}/compacted").collect()] == [b"new"]
