@@ -69,11 +69,28 @@ def _is_object(doc: Column) -> Column:
     return F.startswith(F.schema_of_variant(doc), F.lit("OBJECT"))
 
 
-def _unparsed_reason(raw: Column) -> Column:
-    # The variant parser rejects repeated keys; json_object_keys tells that
-    # case apart from text that is not JSON at all.
-    return F.when(has_duplicate_top_level_key(raw), F.lit("duplicate_key")).otherwise(
-        F.lit("not_json")
+_FALLBACK_SCHEMA = "struct<id: variant, title: variant, text: variant>"
+
+
+def _fallback(raw: Column, name: str) -> Column:
+    """A top-level field read on its own, for objects the variant parser rejected.
+
+    The variant parser rejects a whole document when any object in it repeats
+    a key; reading just the three article fields still works when the repeat
+    is elsewhere.  Used only for lines whose full parse failed.
+    """
+    return F.from_json(raw, _FALLBACK_SCHEMA).getField(name)
+
+
+def article_field(raw: Column, doc: Column, name: str) -> Column:
+    """Field ``name`` as a variant, from the parsed document or, failing that, read on its own."""
+    return F.when(doc.isNotNull(), field(doc, name)).otherwise(_fallback(raw, name))
+
+
+def article_string(raw: Column, doc: Column, name: str) -> Column:
+    """The decoded string of an article field that holds a JSON string."""
+    return F.when(doc.isNotNull(), field_string(doc, name)).otherwise(
+        F.try_variant_get(_fallback(raw, name), "$", "string")
     )
 
 
@@ -81,7 +98,10 @@ def article_reason(raw: Column, doc: Column) -> Column:
     """First reason the line breaks the article rule, NULL for a valid article.
 
     ``doc`` must be ``parse_json(raw)``; it is passed in so that callers can
-    parse once and reuse the variant for the field values.
+    parse once and reuse the variant for the field values.  A document the
+    variant parser rejects is checked through its top-level keys: a repeated
+    top-level key is ``duplicate_key``, no object at all is ``not_json``, and
+    an object whose only repeats are nested is judged on its three fields.
     """
     types = [field_type(doc, name) for name in ARTICLE_FIELDS]
     all_strings = (types[0] == "STRING") & (types[1] == "STRING") & (types[2] == "STRING")
@@ -98,14 +118,57 @@ def article_reason(raw: Column, doc: Column) -> Column:
     )
 
 
+def _unparsed_reason(raw: Column) -> Column:
+    keys = F.json_object_keys(raw)
+    present = [F.array_contains(keys, F.lit(n)) for n in ARTICLE_FIELDS]
+    fields = [F.schema_of_variant(_fallback(raw, n)) for n in ARTICLE_FIELDS]
+    strings = (fields[0] == "STRING") & (fields[1] == "STRING") & (fields[2] == "STRING")
+    empty_id = F.try_variant_get(_fallback(raw, "id"), "$", "string") == F.lit("")
+    return (
+        F.when(keys.isNull(), F.lit("not_json"))
+        .when(F.size(F.array_distinct(keys)) < F.size(keys), F.lit("duplicate_key"))
+        .when(~(present[0] & present[1] & present[2]), F.lit("missing_field"))
+        .when(~F.coalesce(strings, F.lit(False)), F.lit("wrong_type"))
+        .when(empty_id, F.lit("empty_id"))
+    )
+
+
 def title_reason(raw: Column, doc: Column, name: str = "title") -> Column:
     """First reason the line has no readable field ``name``, NULL when it has one.
 
     The reason for an absent field is ``missing_<name>``.
     """
+    keys = F.json_object_keys(raw)
+    unparsed = (
+        F.when(keys.isNull(), F.lit("not_json"))
+        .when(F.size(F.array_distinct(keys)) < F.size(keys), F.lit("duplicate_key"))
+        .when(~F.array_contains(keys, F.lit(name)), F.lit(f"missing_{name}"))
+    )
     return (
-        F.when(doc.isNull(), _unparsed_reason(raw))
+        F.when(doc.isNull(), unparsed)
         .when(field(doc, name).isNotNull(), F.lit(None).cast("string"))
         .when(~_is_object(doc), F.lit("not_object"))
         .otherwise(F.lit(f"missing_{name}"))
     )
+
+
+def field_text(raw: Column, doc: Column, name: str = "title") -> Column:
+    """A top-level field rendered as text (see :func:`json_text`), read on its own if the parse failed."""
+    alone = F.from_json(raw, f"struct<`{name}`: variant>").getField(name)
+    return F.when(doc.isNotNull(), json_text(field(doc, name))).otherwise(json_text(alone))
+
+
+FULL_FIELDS = (
+    "id", "publishDate", "discoverDate", "title", "language", "text", "structuredText", "url",
+    "elements", "website", "metadata", "score",
+)
+
+
+def recovered_document(raw: Column, doc: Column) -> Column:
+    """``doc``, or for an object the parser rejected, its raw-article fields read on their own.
+
+    In the recovered document an absent field reads as JSON null; callers that
+    need presence use the top-level keys.
+    """
+    schema = "struct<" + ", ".join(f"`{n}`: variant" for n in FULL_FIELDS) + ">"
+    return F.coalesce(doc, F.to_variant_object(F.from_json(raw, schema)))

@@ -42,9 +42,9 @@ def classify_articles(df: DataFrame, value: str = "value") -> DataFrame:
     out = parsed.select(
         *df.columns,
         J.article_reason(F.col(value), doc).alias("reason"),
-        J.field_string(doc, "id").alias("id"),
-        J.field_string(doc, "title").alias("title"),
-        J.field_string(doc, "text").alias("text"),
+        J.article_string(F.col(value), doc, "id").alias("id"),
+        J.article_string(F.col(value), doc, "title").alias("title"),
+        J.article_string(F.col(value), doc, "text").alias("text"),
     )
     return out
 
@@ -107,7 +107,7 @@ def extract_title(
     doc = F.col("_doc")
     parsed = with_document(df, value)
     reason = J.title_reason(F.col(value), doc, field)
-    text = J.json_text(J.field(doc, field))
+    text = J.field_text(F.col(value), doc, field)
     if on_error == "fail":
         guard = F.when(reason.isNotNull(), F.raise_error(F.concat(F.lit("unreadable line: "), reason)))
         return parsed.select(*keep, F.lit(None).cast("string").alias("reason"), F.coalesce(guard, text).alias(field))
@@ -143,11 +143,12 @@ def parse_full_articles(lines: DataFrame) -> DataFrame:
     Fields are read by exact name; an absent field, JSON null or a value of an
     unfitting JSON type gives NULL.
     """
-    doc = F.col("_doc")
     parsed = with_document(lines)
+    valid = parsed.filter(J.article_reason(F.col("value"), F.col("_doc")).isNull())
+    doc = J.recovered_document(F.col("value"), F.col("_doc"))
     discover = _typed(doc, "$.discoverDate", ("STRING",), "string")
     elements = F.try_variant_get(doc, "$.elements", "variant")
-    return parsed.filter(J.article_reason(F.col("value"), doc).isNull()).select(
+    return valid.select(
         "line_id",
         J.field_string(doc, "id").alias("id"),
         _local_time(_typed(doc, "$.publishDate", ("STRING",), "string")).alias("publishDate"),

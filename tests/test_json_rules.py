@@ -21,6 +21,10 @@ CASES = [
     ('{"id":"a","title":"t","text":{"b":1}}', "wrong_type"),
     ('{"id":"a","title":"t"}', "missing_field"),
     ('{"id":"","title":"t","text":"x"}', "empty_id"),
+    ('{"id":"a","title":"t","text":"x","meta":{"k":1,"k":2}}', None),
+    ('{"id":"a","title":"t","text":{"k":1,"k":2}}', "wrong_type"),
+    ('{"id":"a","m":{"k":1,"k":2}}', "missing_field"),
+    ('{"id":"","title":"t","text":"x","m":[{"k":1,"k":2}]}', "empty_id"),
     ('{"id":"a","title":"t","text":"\\u0062ig data"}', None),
 ]
 
@@ -55,6 +59,8 @@ def test_parse_is_done_once(spark):
 
 
 TITLES = [
+    ('{"title":"kept","m":{"k":1,"k":2}}', None, "kept"),
+    ('{"x":{"k":1,"k":2}}', "missing_title", None),
     ('{"title":"  Mixed Case  ","x":1}', None, "  Mixed Case  "),
     ('{"title":7}', None, "7"),
     ('{"title":true}', None, "true"),
