@@ -234,8 +234,8 @@ def upsert_changes(spark: SparkSession, folder: str, keywords: Sequence[str] = D
     return C.upsert_changes(C.store_rows(table(spark, folder, "store_cells")), latest)
 
 
-def merge_into_store(spark: SparkSession, folder: str, keywords: Sequence[str] = DEFAULT_KEYWORDS) -> DataFrame:
-    """Write the feed's keyword matches as new cell versions and read the merged store."""
+def _merge_feed(spark: SparkSession, folder: str, keywords: Sequence[str]) -> str:
+    """Append the feed's winning keyword matches as new cell versions; return the segment path."""
     lines = FD.classify_articles(table(spark, folder, "wire_lines")).persist()
     out = work_path(spark, "merge")
     try:
@@ -245,10 +245,23 @@ def merge_into_store(spark: SparkSession, folder: str, keywords: Sequence[str] =
         write_article_versions(latest, f"{out}/segment")
     finally:
         lines.unpersist()
-    merged = read_cells(spark, f"{folder.rstrip('/')}/store_cells.parquet", f"{out}/segment")
+    return f"{out}/segment"
+
+
+def merge_into_store(spark: SparkSession, folder: str, keywords: Sequence[str] = DEFAULT_KEYWORDS) -> DataFrame:
+    """Write the feed's keyword matches as new cell versions and read the merged store."""
+    segment = _merge_feed(spark, folder, keywords)
+    merged = read_cells(spark, f"{folder.rstrip('/')}/store_cells.parquet", segment)
     return C.store_rows(merged).select("id", "title", "text")
 
 
+def merge_into_store_versions(
+    spark: SparkSession, folder: str, keywords: Sequence[str] = DEFAULT_KEYWORDS
+) -> DataFrame:
+    """The cell versions a merge of the feed's keyword matches appends to the store."""
+    return read_cells(spark, _merge_feed(spark, folder, keywords))
+
+
 # ------------------------------------------------------------------- topic
 
 
