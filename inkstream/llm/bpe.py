@@ -26,6 +26,8 @@ from inkstream.llm import lexicon
 from inkstream.llm.words import batch_pieces, code_runs, text_bytes
 
 LEXICON_WORDS = 1 << 16
+#: Words that repeat within a piece are looked up once, so larger pieces save time.
+PIECE_BYTES = 4 << 20
 #: How byte-level BPE splits texts into words before merging.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
@@ -173,7 +175,7 @@ def _distinct(data: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def _frequent(special: dict[bytes, int]):
     def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in batch_pieces(batches):
+        for piece in batch_pieces(batches, size=PIECE_BYTES):
             data, offsets = text_bytes(piece["text"])
             start, _ = word_starts(data, offsets, special)
             low, high, which = _distinct(data, start)
@@ -226,7 +228,7 @@ def gather(values: np.ndarray, begin: np.ndarray, size: np.ndarray) -> np.ndarra
 def _encode(shared, name: str):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, (*automaton, word_ids, word_begin) = shared.value, _mapped(name)
-        for piece in batch_pieces(batches):
+        for piece in batch_pieces(batches, size=PIECE_BYTES):
             data, offsets = text_bytes(piece["text"])
             start, special = word_starts(data, offsets, tokenizer.special)
             low, high, which = _distinct(data, start)

@@ -1,7 +1,8 @@
 """Score documents with a logistic regression over hashed word n-grams.
 
 Runs of letters and runs of punctuation both count as words, and words and word
-pairs are hashed into a fixed number of weights.  A document's features are the
+pairs are hashed into a fixed number of weights.  All pairs of twice the same word
+share one weight.  A document's features are the
 shares that its n-grams have in it, and its score is their dot product with the
 weights.  Weights are learned by follow-the-regularised-leader updates: each
 partition of the training rows makes its own pass, and the passes are averaged
@@ -22,10 +23,10 @@ from inkstream.llm.words import Words, byte_class, mix, word_pieces
 from inkstream.session import checkpoint_root
 
 #: Training uses at most this many labelled documents; more don't change the weights noticeably.
-MAX_TRAINING_DOCUMENTS = 20_000
+MAX_TRAINING_DOCUMENTS = 10_000
 WEIGHT_BITS = 18
-EPOCHS = 4
-PARTITIONS = 4
+EPOCHS = 8
+PARTITIONS = 8
 THRESHOLD = 0.3
 
 _WORDS = byte_class((0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF)).astype(np.uint8)
@@ -37,7 +38,9 @@ def _slots(words: Words, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     """The weight slots of all words and word pairs, with their text and their number in it."""
     row = words.row()
     same = row[1:] == row[:-1]
-    pairs = mix(words.code[:-1] * np.uint64(3) + words.code[1:])[same]
+    again = words.code[1:] == words.code[:-1]
+    pairs = np.where(again, np.uint64(1), words.code[:-1] * np.uint64(3) + words.code[1:])
+    pairs = mix(pairs)[same]
     slots = (np.concatenate([words.code, pairs]) >> np.uint64(64 - bits)).astype(np.int64)
     rows = np.concatenate([row, row[1:][same]])
     return slots, rows, np.bincount(rows, minlength=len(words.first) - 1)
@@ -62,13 +65,13 @@ def _features(bits: int):
             order = np.argsort(rows, kind="stable")
             for own, n in zip(np.split(slots[order], np.cumsum(size)[:-1]), size):
                 slot, count = np.unique(own, return_counts=True)
-                out.append((slot, count / np.sqrt(max(n, 1))))
+                out.append((slot.astype(np.int32), (count / np.sqrt(max(n, 1))).astype(np.float32)))
             yield pa.RecordBatch.from_pydict(
                 {
                     "label": piece["label"],
                     "part": piece["part"],
-                    "slots": pa.array([s for s, _ in out], pa.list_(pa.int64())),
-                    "amounts": pa.array([a for _, a in out], pa.list_(pa.float64())),
+                    "slots": pa.array([s for s, _ in out], pa.list_(pa.int32())),
+                    "amounts": pa.array([a for _, a in out], pa.list_(pa.float32())),
                 }
             )
 
@@ -120,7 +123,7 @@ def train(
     rows = (
         documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
         .select("text", "label", F.pmod(F.xxhash64("doc_id"), F.lit(PARTITIONS)).cast("int").alias("part"))
-        .mapInArrow(_features(bits), "label int, part int, slots array<long>, amounts array<double>")
+        .mapInArrow(_features(bits), "label int, part int, slots array<int>, amounts array<float>")
         .checkpoint()
     )
     state = np.zeros((2, (1 << bits) + 1))

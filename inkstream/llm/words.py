@@ -15,8 +15,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-PIECE_BYTES = 4 << 20
-HASH_BLOCK = 1 << 20
+PIECE_BYTES = 2 << 20
+HASH_BLOCK = 1 << 18
 
 _STEP = 0x9E3779B97F4A7C15
 _BYTE_CODES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -135,14 +135,16 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def batch_pieces(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """Slices of the batches with a few megabytes of text each, or one text beyond that."""
+def batch_pieces(
+    batches: Iterator[pa.RecordBatch], text: str = "text", size: int = PIECE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Slices of the batches with ``size`` bytes of text each, or one text beyond that."""
     for batch in batches:
-        size = pc.fill_null(pc.binary_length(batch[text]), 0).to_numpy(zero_copy_only=False)
-        total, low = np.cumsum(size), 0
+        lengths = pc.fill_null(pc.binary_length(batch[text]), 0).to_numpy(zero_copy_only=False)
+        total, low = np.cumsum(lengths), 0
         while low < len(total):
             before = total[low - 1] if low else 0
-            high = max(low + 1, int(np.searchsorted(total, before + PIECE_BYTES, "right")))
+            high = max(low + 1, int(np.searchsorted(total, before + size, "right")))
             yield batch.slice(low, high - low)
             low = high
 
