@@ -67,11 +67,11 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     from inkstream.streaming import jobs
 
     if args.command == "filter-and-store":
-        trigger, _ = _trigger(args.interval)
+        trigger, interval = _trigger(args.interval)
         sinks = jobs.FeedSinks(spark, args.table, args.quarantine, args.preview)
         q = jobs.filter_and_store(
             spark, args.landing, sinks, keywords=args.keywords, reset=args.reset,
-            files_per_batch=args.files_per_batch, trigger=trigger,
+            files_per_batch=args.files_per_batch, trigger=trigger, interval=interval,
         )
         q.awaitTermination()
     elif args.command == "compact-table":
@@ -82,8 +82,8 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
 
         compact(read_cells(spark, *args.cells), args.out)
     elif args.command == "headlines":
-        trigger, _ = _trigger(args.interval)
-        q = jobs.stream_headlines(spark, args.topic_log, args.topic, args.out, args.checkpoint, trigger=trigger)
+        trigger, interval = _trigger(args.interval)
+        q = jobs.stream_headlines(spark, args.topic_log, args.topic, args.out, args.checkpoint, trigger=trigger, interval=interval)
         q.awaitTermination()
     else:
         from inkstream.operators import archives as A

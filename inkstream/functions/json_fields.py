@@ -59,17 +59,19 @@ def json_text(value: Column) -> Column:
     ).otherwise(F.to_json(value))
 
 
-def has_duplicate_top_level_key(raw: Column) -> Column:
-    """True when the JSON object text repeats a top-level key."""
-    keys = F.json_object_keys(raw)
-    return F.size(F.array_distinct(keys)) < F.size(keys)
-
-
 def _is_object(doc: Column) -> Column:
     return F.startswith(F.schema_of_variant(doc), F.lit("OBJECT"))
 
 
 _FALLBACK_SCHEMA = "struct<id: variant, title: variant, text: variant>"
+#: Readers other than the variant parser also take single quotes and numbers like NaN, unless told not to.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _is_strict_json(raw: Column) -> Column:
+    """True for text that starts with one complete JSON object under the standard's own rules."""
+    read = F.from_json(raw, "struct<_broken: string, id: variant>", {**STRICT, "columnNameOfCorruptRecord": "_broken"})
+    return F.json_object_keys(raw).isNotNull() & read.getField("_broken").isNull()
 
 
 def _fallback(raw: Column, name: str) -> Column:
@@ -125,7 +127,7 @@ def _unparsed_reason(raw: Column) -> Column:
     strings = (fields[0] == "STRING") & (fields[1] == "STRING") & (fields[2] == "STRING")
     empty_id = F.try_variant_get(_fallback(raw, "id"), "$", "string") == F.lit("")
     return (
-        F.when(keys.isNull(), F.lit("not_json"))
+        F.when(~_is_strict_json(raw), F.lit("not_json"))
         .when(F.size(F.array_distinct(keys)) < F.size(keys), F.lit("duplicate_key"))
         .when(~(present[0] & present[1] & present[2]), F.lit("missing_field"))
         .when(~F.coalesce(strings, F.lit(False)), F.lit("wrong_type"))
@@ -140,7 +142,7 @@ def title_reason(raw: Column, doc: Column, name: str = "title") -> Column:
     """
     keys = F.json_object_keys(raw)
     unparsed = (
-        F.when(keys.isNull(), F.lit("not_json"))
+        F.when(~_is_strict_json(raw), F.lit("not_json"))
         .when(F.size(F.array_distinct(keys)) < F.size(keys), F.lit("duplicate_key"))
         .when(~F.array_contains(keys, F.lit(name)), F.lit(f"missing_{name}"))
     )

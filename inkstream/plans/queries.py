@@ -25,7 +25,7 @@ from inkstream.operators import cells as C
 from inkstream.operators import feed as FD
 from inkstream.operators import keywords as K
 from inkstream.operators import topic as TP
-from inkstream.operators.encode import encode_json_lines as _encode_json_lines
+from inkstream.operators.encode import JSON_OPTIONS, encode_json_lines as _encode_json_lines
 from inkstream.operators.latest import global_positions, top_n_per_group
 from inkstream.operators.latest import latest_by_key as _latest_by_key
 from inkstream.plans.tables import table
@@ -290,8 +290,10 @@ def topic_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the typed articles twice to a fresh topic and read the messages back."""
     arts = table(spark, folder, "news_articles")
     order = ["discoverDate", "id", "url", "title", "text"]
-    keyed = global_positions(arts, order, name="key")
-    value = F.to_json(F.struct(*[F.col(c) for c in arts.columns]), {"ignoreNullFields": "false"})
+    # Rows that tie in the order but differ elsewhere must not come between equal ones.
+    whole = arts.withColumn("_whole", F.xxhash64(*arts.columns))
+    keyed = global_positions(whole, [*order, "_whole"], name="key")
+    value = F.to_json(F.struct(*[F.col(c) for c in arts.columns]), JSON_OPTIONS)
     records = keyed.select("key", value.alias("value"))
     log = TopicLog(spark, work_path(spark, "topic"))
     runs = []

@@ -23,20 +23,6 @@ ARTICLE = T.StructType(
     ]
 )
 
-# The full raw article as the news feed delivers it.  Nothing is inferred.
-RAW_ARTICLE_DDL = (
-    "id STRING, publishDate TIMESTAMP_NTZ, discoverDate TIMESTAMP, title STRING, "
-    "language STRING, text STRING, structuredText STRING, url STRING, "
-    "elements ARRAY<STRUCT<type: STRING, primary: BOOLEAN, url: STRING, width: INT, "
-    "height: INT, title: STRING, alternative: STRING>>, "
-    "website STRUCT<name: STRING, hostName: STRING, domainName: STRING, iconURL: STRING, "
-    "countryName: STRING, countryCode: STRING, region: STRING>, "
-    "metadata STRUCT<finSentiment: STRUCT<type: STRING, sentiment: DOUBLE>, "
-    "readTime: STRUCT<type: STRING, seconds: BIGINT>, "
-    "category: STRUCT<type: STRING, country: STRING, region: STRING, category: STRING, "
-    "countryCode: STRING>>, score DOUBLE"
-)
-
 # A message of the partitioned topic log (the Kafka record layout).
 TOPIC_MESSAGE = T.StructType(
     [
@@ -59,11 +45,3 @@ STORE_CELL = T.StructType(
         T.StructField("version", T.TimestampType()),
     ]
 )
-
-# An archive file: one JSON array of articles per file.
-ARCHIVE_FILE = T.StructType(
-    [
-        T.StructField("path", T.StringType()),
-        T.StructField("content", T.StringType()),
-    ]
-)

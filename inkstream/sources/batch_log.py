@@ -1,7 +1,6 @@
 """Append-only tables written one micro-batch at a time, idempotently.
 
-Every micro-batch writes its own ``batch_id=N`` partition with dynamic
-partition overwrite.  A retried batch replaces exactly what its first attempt
+Every micro-batch writes its own ``batch_id=N`` folder.  A retried batch replaces exactly what its first attempt
 wrote, so a sink built on this is exactly-once together with the stream
 checkpoint, and a write costs only the size of the batch.
 """
@@ -39,13 +38,9 @@ class BatchLog:
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         cols = [F.col(f.name).cast(f.dataType) for f in self.schema.fields]
-        out = df.select(*cols).withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
-        (
-            out.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id", *self.partition_by)
-            .parquet(self.path)
-        )
+        # The batch's own folder is replaced as a whole, so a retry without rows leaves none.
+        out = df.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "static")
+        (out.partitionBy(*self.partition_by) if self.partition_by else out).parquet(f"{self.path}/batch_id={int(batch_id)}")
 
     def read(self) -> DataFrame:
         """Every row written so far; empty, with the schema, before the first batch."""

@@ -4,7 +4,7 @@ Each landing file holds the lines of one delivery batch with their envelope
 ``(line_id, arrived_at, value)``; files sit under ``source=<name>`` folders so
 the ``source`` column comes from the path.  Files are picked up in order of
 modification time, and Spark's checkpoint records which files were read, so
-each file is processed once across restarts.
+each file is processed once across restarts.  Files count whatever their age.
 """
 
 from __future__ import annotations
@@ -15,11 +15,15 @@ from pyspark.sql import types as T
 from inkstream.schemas import FEED_LINE
 
 
+#: Without this, a stream passes over files a week older than the newest one.
+ANY_AGE = {"maxFileAge": "36500d"}
+
+
 def read_feed(
     spark: SparkSession, landing: str, files_per_batch: int | None = None, fmt: str = "parquet"
 ) -> DataFrame:
     """Stream the landing folder as feed lines ``(line_id, arrived_at, source, value)``."""
-    reader = spark.readStream.schema(FEED_LINE).format(fmt)
+    reader = spark.readStream.schema(FEED_LINE).format(fmt).options(**ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", int(files_per_batch))
     return reader.load(landing)
@@ -37,7 +41,7 @@ def read_text_lines(spark: SparkSession, folder: str, files_per_batch: int | Non
     """Stream newline-delimited text files as ``(value, source)``; nothing is parsed."""
     from pyspark.sql import functions as F
 
-    reader = spark.readStream.format("text")
+    reader = spark.readStream.format("text").options(**ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", int(files_per_batch))
     df = reader.load(folder)

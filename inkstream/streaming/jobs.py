@@ -98,6 +98,7 @@ def filter_and_store(
     files_per_batch: int | None = None,
     emit: Callable[[str], None] = print,
     trigger: str = "available_now",
+    interval: str = "3 seconds",
     label: str = "Article",
 ):
     """Stream the landing folder, keep keyword matches, preview each batch and upsert by id.
@@ -129,15 +130,15 @@ def filter_and_store(
             lines.unpersist()
 
     stream = read_feed(spark, landing, files_per_batch)
-    return start(stream, process, checkpoint, trigger, name="filter_and_store")
+    return start(stream, process, checkpoint, trigger, interval, name="filter_and_store")
 
 
 def upsert_all_articles(spark: SparkSession, landing: str, table_root: str, quarantine_root: str,
-                        files_per_batch: int | None = None, trigger: str = "available_now"):
+                        files_per_batch: int | None = None, trigger: str = "available_now", interval: str = "3 seconds"):
     """Upsert every valid article line into the keyed table, without a keyword filter."""
     sinks = FeedSinks(spark, table_root, quarantine_root)
     return filter_and_store(spark, landing, sinks, keywords=(), files_per_batch=files_per_batch,
-                            emit=lambda _line: None, trigger=trigger)
+                            emit=lambda _line: None, trigger=trigger, interval=interval)
 
 
 RULE_ROW = T.StructType([T.StructField("rule_id", T.LongType())] + list(ARTICLE_ROW.fields))
@@ -151,6 +152,7 @@ def rule_tables(
     quarantine_root: str,
     files_per_batch: int | None = None,
     trigger: str = "available_now",
+    interval: str = "3 seconds",
 ):
     """Keep, per keyword rule, a keyed table of the latest matching article per id.
 
@@ -171,7 +173,7 @@ def rule_tables(
         finally:
             lines.unpersist()
 
-    return start(read_feed(spark, landing, files_per_batch), process, checkpoint, trigger, name="rule_tables")
+    return start(read_feed(spark, landing, files_per_batch), process, checkpoint, trigger, interval, name="rule_tables")
 
 
 def rule_table(spark: SparkSession, table_root: str) -> KeyedTable:
@@ -187,6 +189,7 @@ def fan_out(
     keywords: Sequence[str] = DEFAULT_KEYWORDS,
     files_per_batch: int | None = None,
     trigger: str = "available_now",
+    interval: str = "3 seconds",
 ):
     """Parse and filter each batch once, then hand the same rows to every sink.
 
@@ -205,7 +208,7 @@ def fan_out(
         finally:
             matches.unpersist()
 
-    return start(read_feed(spark, landing, files_per_batch), process, checkpoint, trigger, name="fan_out")
+    return start(read_feed(spark, landing, files_per_batch), process, checkpoint, trigger, interval, name="fan_out")
 
 
 TITLE_ROW = T.StructType(
@@ -224,6 +227,7 @@ def stream_headlines(
     checkpoint: str,
     emit: Callable[[str], None] = print,
     trigger: str = "available_now",
+    interval: str = "3 seconds",
     files_per_batch: int | None = None,
 ):
     """Emit the headline of every message of ``topic``, from the earliest offset.
@@ -246,7 +250,7 @@ def stream_headlines(
             t.unpersist()
 
     stream = topic_stream(spark, topic_root, topic, files_per_batch)
-    return start(stream, process, checkpoint, trigger, name="headlines")
+    return start(stream, process, checkpoint, trigger, interval, name="headlines")
 
 
 TOPIC_ARTICLE = T.StructType(
@@ -274,6 +278,7 @@ def topic_filter_store(
     quarantine_root: str,
     keywords: Sequence[str] = DEFAULT_KEYWORDS,
     trigger: str = "available_now",
+    interval: str = "3 seconds",
     files_per_batch: int | None = None,
 ):
     """Read a topic, parse strictly, keep keyword matches and upsert them by id."""
@@ -291,7 +296,7 @@ def topic_filter_store(
             arts.unpersist()
 
     stream = topic_stream(spark, topic_root, topic, files_per_batch)
-    return start(stream, process, table.checkpoint, trigger, name="topic_filter_store")
+    return start(stream, process, table.checkpoint, trigger, interval, name="topic_filter_store")
 
 
 RELAY_ROW = T.StructType(
@@ -307,6 +312,7 @@ def relay_to_landing(
     out_root: str,
     checkpoint: str,
     trigger: str = "available_now",
+    interval: str = "3 seconds",
 ):
     """Write each message value of ``topic`` as one line of text into ``landing``.
 
@@ -334,7 +340,7 @@ def relay_to_landing(
             lines.unpersist()
 
     stream = topic_stream(spark, topic_root, topic)
-    return start(stream, process, checkpoint, trigger, name="relay")
+    return start(stream, process, checkpoint, trigger, interval, name="relay")
 
 
 def record_stream(stream: DataFrame, out: str, checkpoint: str, trigger: str = "available_now"):
@@ -358,6 +364,7 @@ def console_preview(
     emit: Callable[[str], None] = print,
     label: str = "Article",
     trigger: str = "available_now",
+    interval: str = "3 seconds",
 ):
     """Print the first 10 keyword matches of each batch as ``Article{title='...'}``.
 
@@ -378,7 +385,7 @@ def console_preview(
             kept = [(r["source"], r["n"], r["line"], r["more"]) for r in rows]
             log.write_batch(spark.createDataFrame(kept, PREVIEW_ROW), batch_id)
 
-    return start(read_feed(spark, landing, files_per_batch), process, checkpoint, trigger, name="console")
+    return start(read_feed(spark, landing, files_per_batch), process, checkpoint, trigger, interval, name="console")
 
 
 INTAKE_ROW = T.StructType(
@@ -389,6 +396,7 @@ INTAKE_ROW = T.StructType(
 def intake_report(
     spark: SparkSession, landing: str, out_root: str, checkpoint: str, files_per_batch: int = 1,
     trigger: str = "available_now",
+    interval: str = "3 seconds",
 ):
     """Read at most ``files_per_batch`` landing files per batch and record what each batch held."""
     log = BatchLog(spark, out_root, INTAKE_ROW)
@@ -397,7 +405,7 @@ def intake_report(
         counts = batch.groupBy("source").agg(F.count_distinct("line_id").alias("lines"))
         log.write_batch(counts, batch_id)
 
-    return start(read_feed(spark, landing, files_per_batch), process, checkpoint, trigger, name="intake")
+    return start(read_feed(spark, landing, files_per_batch), process, checkpoint, trigger, interval, name="intake")
 
 
 WINDOW_ROW = T.StructType(

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from inkstream.functions import json_fields as J
 from inkstream.operators import feed as FD
 
 # Hand-written feed lines; made up for the test.
@@ -85,3 +86,13 @@ def test_other_fields_and_fail_mode(spark):
     assert got[1] == (None, "5") and got[2][0] == "missing_url"
     with pytest.raises(Exception, match="unreadable line"):
         FD.extract_title(df, field="url", on_error="fail").collect()
+
+
+def test_text_that_only_lenient_readers_take(spark):
+    """Lines made up for the test: single quotes, a raw tab, and a cut-off value aren't JSON."""
+    lines = ["{'id':'a','title':'t','text':'big data'}", '{"id":"a","title":"t","text":"big\tdata"}', '{"id":"a","title":"t"']
+    raw = F.col("raw")
+    rows = spark.createDataFrame([(x,) for x in lines], "raw string").select(
+        J.article_reason(raw, J.parse_json(raw)), J.title_reason(raw, J.parse_json(raw))
+    )
+    assert {x for r in rows.collect() for x in r} == {"not_json"}
