@@ -69,7 +69,6 @@ def _features(bits: int):
             yield pa.RecordBatch.from_pydict(
                 {
                     "label": piece["label"],
-                    "part": piece["part"],
                     "slots": pa.array([s for s, _ in out], pa.list_(pa.int32())),
                     "amounts": pa.array([a for _, a in out], pa.list_(pa.float32())),
                 }
@@ -122,21 +121,22 @@ def train(
     )
     rows = (
         documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-        .select("text", "label", F.pmod(F.xxhash64("doc_id"), F.lit(PARTITIONS)).cast("int").alias("part"))
-        .mapInArrow(_features(bits), "label int, part int, slots array<int>, amounts array<float>")
-        .checkpoint()
+        .select("text", "label").mapInArrow(_features(bits), "label int, slots array<int>, amounts array<float>")
+        .repartition(PARTITIONS).checkpoint()
     )
     state = np.zeros((2, (1 << bits) + 1))
     for _ in range(epochs):
         start = spark.sparkContext.broadcast(state)
 
-        def one_pass(part: pd.DataFrame) -> pd.DataFrame:
-            z, n = start.value.copy()
-            order = np.random.default_rng(1).permutation(len(part))
-            _ftrl(part.iloc[order], z, n, alpha, beta, l1, l2)
-            return pd.DataFrame({"state": [np.stack([z, n]).astype(np.float32).tobytes()]})
+        def one_pass(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            (z, n), some = start.value.copy(), False
+            for part in parts:
+                some |= len(part) > 0
+                _ftrl(part, z, n, alpha, beta, l1, l2)
+            if some:
+                yield pd.DataFrame({"state": [np.stack([z, n]).astype(np.float32).tobytes()]})
 
-        passes = rows.groupBy("part").applyInPandas(one_pass, "state binary").collect()
+        passes = rows.mapInPandas(one_pass, "state binary").collect()
         if not passes:
             break
         state = np.mean([np.frombuffer(r["state"], np.float32).reshape(2, -1) for r in passes], axis=0, dtype=np.float64)
