@@ -9,7 +9,9 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from inkstream.llm import bpe, class_ngrams, decontamination, line_templates, near_duplicates as near, neighbours, passages, pseudonyms, quality
+from inkstream.llm import (
+    bpe, class_ngrams, decontamination, lexical_search, line_templates, mixing, near_duplicates as near, neighbours, passages, pseudonyms, quality,
+)
 from inkstream.plans.tables import table
 
 #: One document in five is never trained on, so that the classifier's accuracy can be measured.
@@ -94,3 +96,14 @@ def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_recurring_lines(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without the lines whose templates recur."""
     return line_templates.drop_recurring_lines(table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that share the most telling words with each benchmark item."""
+    return lexical_search.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words the mix takes from each document, and what it wants from its source."""
+    taken = (F.col("copies") * F.col("size")).alias("taken")
+    return mixing.copies(table(spark, folder, "documents")).select("doc_id", "size", "source_size", "target", taken, "source", "copies")
