@@ -18,7 +18,6 @@ import argparse
 import sys
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -88,20 +87,13 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     else:
         from inkstream.operators import archives as A
         from inkstream.sources.archive_files import read_archive_files
+        from inkstream.sources.outcomes import write_apart
         from inkstream.sources.topic_log import TopicLog
 
-        files = read_archive_files(spark, args.archives)
-        parsed = A.parse_archives(files).persist()
-        try:
-            A.rejected_files(parsed).write.mode("errorifexists").parquet(f"{args.receipts}/rejected")
-            records = A.archive_elements(files, keyed=True, parsed=parsed).select(
-                "key", A.element_json(F.col("element")).alias("value")
-            )
-            TopicLog(spark, args.topic_log).publish(records, args.topic).write.mode("errorifexists").parquet(
-                f"{args.receipts}/receipts"
-            )
-        finally:
-            parsed.unpersist()
+        elements, rejected = write_apart(A.unpack_archives(read_archive_files(spark, args.archives)), f"{args.receipts}/elements")
+        rejected.select("path", "reason").write.mode("errorifexists").parquet(f"{args.receipts}/rejected")
+        receipts = TopicLog(spark, args.topic_log).publish(A.with_keys(elements).select("key", "value"), args.topic)
+        receipts.write.mode("errorifexists").parquet(f"{args.receipts}/receipts")
     return 0
 
 

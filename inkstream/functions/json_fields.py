@@ -7,7 +7,8 @@ complete value are ignored) with no repeated top-level key and whose ``id``,
 and ``get_json_object`` cannot enforce that: they turn numbers into strings
 and do not tell a JSON ``null`` from a missing key.  The variant type keeps the
 JSON type of every value, rejects repeated keys and decodes ``\\u`` escapes, so
-all checks below are plain built-in expressions.
+all checks below are plain built-in expressions.  It reads values nested up to
+about 1,000 levels deep; a line beyond that counts as ``not_json``.
 """
 
 from __future__ import annotations
@@ -74,6 +75,11 @@ def _is_strict_json(raw: Column) -> Column:
     return F.json_object_keys(raw).isNotNull() & read.getField("_broken").isNull()
 
 
+def _is_strict_array(raw: Column) -> Column:
+    """True for text that starts with one complete JSON array."""
+    return F.json_array_length(raw).isNotNull() & F.from_json(raw, "array<string>", STRICT).isNotNull()
+
+
 def _fallback(raw: Column, name: str) -> Column:
     """A top-level field read on its own, for objects the variant parser rejected.
 
@@ -101,8 +107,8 @@ def article_reason(raw: Column, doc: Column) -> Column:
 
     ``doc`` must be ``parse_json(raw)``; it is passed in so that callers can
     parse once and reuse the variant for the field values.  A document the
-    variant parser rejects is checked through its top-level keys: a repeated
-    top-level key is ``duplicate_key``, no object at all is ``not_json``, and
+    variant parser rejects is checked through its top-level keys: an array whose elements repeat
+    a key is ``not_object``, a repeated top-level key is ``duplicate_key``, no object at all is ``not_json``, and
     an object whose only repeats are nested is judged on its three fields.
     """
     types = [field_type(doc, name) for name in ARTICLE_FIELDS]
@@ -127,7 +133,8 @@ def _unparsed_reason(raw: Column) -> Column:
     strings = (fields[0] == "STRING") & (fields[1] == "STRING") & (fields[2] == "STRING")
     empty_id = F.try_variant_get(_fallback(raw, "id"), "$", "string") == F.lit("")
     return (
-        F.when(~_is_strict_json(raw), F.lit("not_json"))
+        F.when(_is_strict_array(raw), F.lit("not_object"))
+        .when(~_is_strict_json(raw), F.lit("not_json"))
         .when(F.size(F.array_distinct(keys)) < F.size(keys), F.lit("duplicate_key"))
         .when(~(present[0] & present[1] & present[2]), F.lit("missing_field"))
         .when(~F.coalesce(strings, F.lit(False)), F.lit("wrong_type"))
@@ -142,7 +149,8 @@ def title_reason(raw: Column, doc: Column, name: str = "title") -> Column:
     """
     keys = F.json_object_keys(raw)
     unparsed = (
-        F.when(~_is_strict_json(raw), F.lit("not_json"))
+        F.when(_is_strict_array(raw), F.lit("not_object"))
+        .when(~_is_strict_json(raw), F.lit("not_json"))
         .when(F.size(F.array_distinct(keys)) < F.size(keys), F.lit("duplicate_key"))
         .when(~F.array_contains(keys, F.lit(name)), F.lit(f"missing_{name}"))
     )

@@ -7,6 +7,8 @@ lines with the same ``id``; arrival order is ``(arrived_at, line_id)``.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -76,6 +78,18 @@ def quarantine_lines(classified: DataFrame, keep: tuple[str, ...] = ("line_id",
     return classified.filter(F.col("reason").isNotNull()).select(*keep, "reason")
 
 
+def articles_or_lines(classified: DataFrame, keywords: Iterable[str] = (), value: str = "value") -> DataFrame:
+    """Rows of :func:`classify_articles` in the shape to store: articles without the raw line, invalid lines without fields.
+
+    Of the articles, only those that match every keyword stay.
+    """
+    valid = F.col("reason").isNull()
+    fields = [F.when(valid, F.col(c)).alias(c) for c in J.ARTICLE_FIELDS]
+    rest = [c for c in classified.columns if c not in (*J.ARTICLE_FIELDS, value)]
+    kept = classified.filter(~valid | contains_all(F.col("text"), keywords))
+    return kept.select(*rest, F.when(~valid, F.col(value)).alias(value), *fields)
+
+
 def quarantine_report(lines: DataFrame) -> DataFrame:
     """Count distinct invalid deliveries per reason."""
     c = classify_articles(lines.select("line_id", "value"))

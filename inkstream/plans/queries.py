@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from inkstream.functions import json_fields as J
 from inkstream.functions.codecs import key_hex, utf8_bytes
 from inkstream.functions.display import display_line
 from inkstream.functions.keywords import contains_all
@@ -32,6 +31,7 @@ from inkstream.plans.tables import table
 from inkstream.session import work_path
 from inkstream.sources.cell_store import compact, read_cells, write_article_versions
 from inkstream.sources.keyed_table import KeyedTable
+from inkstream.sources.outcomes import write_apart
 from inkstream.sources.topic_log import TopicLog
 
 DEFAULT_KEYWORDS = ("big", "data")
@@ -51,7 +51,7 @@ def dedupe_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
 def parse_articles(spark: SparkSession, folder: str, on_error: str = "quarantine") -> DataFrame:
     """Write the strictly parsed (line_id, id, title, text) of every valid feed line, and the quarantine.
 
-    Each line is parsed once; with ``on_error="fail"`` the first invalid line
+    Each line is parsed once and written once; with ``on_error="fail"`` the first invalid line
     fails the job instead.
     """
     lines = table(spark, folder, "wire_lines")
@@ -59,14 +59,8 @@ def parse_articles(spark: SparkSession, folder: str, on_error: str = "quarantine
     if on_error == "fail":
         FD.dedupe_deliveries(FD.parse_articles(lines, keep=("line_id",), on_error="fail")).write.parquet(f"{out}/articles")
         return spark.read.parquet(f"{out}/articles")
-    c = FD.classify_articles(lines).persist()
-    try:
-        FD.dedupe_deliveries(FD.quarantine_lines(c)).write.parquet(f"{out}/quarantine")
-        valid = c.filter(F.col("reason").isNull()).select("line_id", "id", "title", "text")
-        FD.dedupe_deliveries(valid).write.parquet(f"{out}/articles")
-    finally:
-        c.unpersist()
-    return spark.read.parquet(f"{out}/articles")
+    kept, _ = write_apart(FD.dedupe_deliveries(FD.articles_or_lines(FD.classify_articles(lines))), out)
+    return kept.select("line_id", "id", "title", "text")
 
 
 def quarantine_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,16 +83,11 @@ def parse_full_articles(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_title(spark: SparkSession, folder: str) -> DataFrame:
     """Write each feed line's title as text, whatever its JSON type; lines without one go to quarantine."""
-    t = FD.extract_title(table(spark, folder, "wire_lines"), keep=("line_id", "source", "value")).persist()
-    out = work_path(spark, "titles")
-    try:
-        bad = t.filter(F.col("reason").isNotNull()).select("line_id", "source", "value", "reason")
-        FD.dedupe_deliveries(bad).write.parquet(f"{out}/quarantine")
-        good = t.filter(F.col("reason").isNull()).select("line_id", "title")
-        FD.dedupe_deliveries(good).write.parquet(f"{out}/titles")
-    finally:
-        t.unpersist()
-    return spark.read.parquet(f"{out}/titles")
+    t = FD.extract_title(table(spark, folder, "wire_lines"), keep=("line_id", "source", "value"))
+    # A line with a title isn't kept whole.
+    raw = [F.when(F.col("reason").isNotNull(), F.col(c)).alias(c) for c in ("source", "value")]
+    kept, _ = write_apart(FD.dedupe_deliveries(t.select("line_id", *raw, "reason", "title")), work_path(spark, "titles"))
+    return kept.select("line_id", "title")
 
 
 def revision_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -236,15 +225,10 @@ def upsert_changes(spark: SparkSession, folder: str, keywords: Sequence[str] = D
 
 def _merge_feed(spark: SparkSession, folder: str, keywords: Sequence[str]) -> str:
     """Append the feed's winning keyword matches as new cell versions; return the segment path."""
-    lines = FD.classify_articles(table(spark, folder, "wire_lines")).persist()
     out = work_path(spark, "merge")
-    try:
-        FD.dedupe_deliveries(FD.quarantine_lines(lines)).write.parquet(f"{out}/quarantine")
-        valid = lines.filter(F.col("reason").isNull() & contains_all(F.col("text"), keywords))
-        latest = _latest_by_key(valid, ["id"], list(FD.ARRIVAL_ORDER), ["title", "text"])
-        write_article_versions(latest, f"{out}/segment")
-    finally:
-        lines.unpersist()
+    lines = FD.articles_or_lines(FD.classify_articles(table(spark, folder, "wire_lines")), keywords)
+    matches, _ = write_apart(FD.dedupe_deliveries(lines), f"{out}/lines")
+    write_article_versions(_latest_by_key(matches, ["id"], list(FD.ARRIVAL_ORDER), ["title", "text"]), f"{out}/segment")
     return f"{out}/segment"
 
 
@@ -316,77 +300,43 @@ def archive_validation(spark: SparkSession, folder: str) -> DataFrame:
     return A.validate_archives(table(spark, folder, "article_archives"))
 
 
-def _parsed_archives(spark: SparkSession, folder: str, out: str) -> tuple[DataFrame, DataFrame]:
-    """Parse every archive once (persisted) and write the rejected files' report."""
-    files = table(spark, folder, "article_archives")
-    parsed = A.parse_archives(files).persist()
-    A.rejected_files(parsed).write.parquet(f"{out}/rejected")
-    return files, parsed
+def _unpacked_archives(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Write the elements of all readable archives, and the rejected files beside them; return the elements."""
+    elements, _ = write_apart(A.unpack_archives(table(spark, folder, "article_archives")), f"{out}/elements")
+    return elements
 
 
 def scan_json_array(spark: SparkSession, folder: str) -> DataFrame:
-    """Write object elements of readable archives under the fixed article schema; report rejected files."""
-    out = work_path(spark, "archive-scan")
-    files, parsed = _parsed_archives(spark, folder, out)
-    try:
-        A.scan_json_array(files, parsed).write.parquet(f"{out}/articles")
-    finally:
-        parsed.unpersist()
-    return spark.read.parquet(f"{out}/articles")
+    """Object elements of readable archives under the fixed article schema; rejected files are reported."""
+    return A.scan_json_array(_unpacked_archives(spark, folder, work_path(spark, "archive-scan")))
 
 
 def archive_to_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Write every archived element as one JSON line and return (path, position, value)."""
     out = work_path(spark, "archive-lines")
-    files, parsed = _parsed_archives(spark, folder, out)
-    try:
-        A.archive_lines(files, parsed).write.parquet(f"{out}/index")
-    finally:
-        parsed.unpersist()
-    spark.read.parquet(f"{out}/index").select("value").write.text(f"{out}/lines")
-    return spark.read.parquet(f"{out}/index")
+    elements = _unpacked_archives(spark, folder, out)
+    elements.select("value").write.text(f"{out}/lines")
+    return elements
 
 
 def assign_ordinal(spark: SparkSession, folder: str) -> DataFrame:
-    """Write each archived element keyed by its position across all readable files."""
-    out = work_path(spark, "ordinals")
-    files, parsed = _parsed_archives(spark, folder, out)
-    try:
-        A.assign_ordinal(files, parsed).write.parquet(f"{out}/keys")
-    finally:
-        parsed.unpersist()
-    return spark.read.parquet(f"{out}/keys")
+    """Each archived element keyed by its position across all readable files."""
+    return A.assign_ordinal(_unpacked_archives(spark, folder, work_path(spark, "ordinals")))
 
 
 def encode_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Write archived articles with a string title in message form, as hex."""
-    out = work_path(spark, "records")
-    files, parsed = _parsed_archives(spark, folder, out)
-    try:
-        e = A.archive_elements(files, keyed=True, parsed=parsed)
-        el = F.col("element")
-        is_string_title = J.field_type(el, "title") == "STRING"
-        e.filter(is_string_title).select(
-            key_hex(F.col("key")).alias("key_hex"),
-            F.hex(utf8_bytes(J.field_string(el, "title"))).alias("value_hex"),
-        ).write.parquet(f"{out}/records")
-    finally:
-        parsed.unpersist()
-    return spark.read.parquet(f"{out}/records")
+    """Archived articles with a string title in message form, as hex."""
+    titles = A.keyed_titles(_unpacked_archives(spark, folder, work_path(spark, "records")))
+    return titles.select(key_hex(F.col("key")).alias("key_hex"), F.hex(utf8_bytes(F.col("title"))).alias("value_hex"))
 
 
 def publish_archive_table(spark: SparkSession, folder: str, out: str) -> TopicLog:
     """Publish every element of the readable archives to the topic log ``out/topic``.
 
-    Archives are parsed once; rejected files are reported in ``out/rejected``.
+    Archives are parsed once; rejected files are reported beside the elements.
     """
-    files, parsed = _parsed_archives(spark, folder, out)
     log = TopicLog(spark, f"{out}/topic")
-    try:
-        e = A.archive_elements(files, keyed=True, parsed=parsed)
-        log.publish(e.select("key", A.element_json(F.col("element")).alias("value")), NEWS)
-    finally:
-        parsed.unpersist()
+    log.publish(A.with_keys(_unpacked_archives(spark, folder, out)).select("key", "value"), NEWS)
     return log
 
 
@@ -403,15 +353,10 @@ def publish_receipts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archive_filter_store(spark: SparkSession, folder: str, keywords: Sequence[str] = DEFAULT_KEYWORDS) -> DataFrame:
-    """Scan archives, keep valid keyword matches and write the last one per id to a keyed table."""
+    """Scan archives, keep valid keyword matches and write the last one per id to a table."""
     out = work_path(spark, "archive-store")
-    files, parsed = _parsed_archives(spark, folder, out)
-    arts = A.archive_articles(files, parsed).persist()
-    try:
-        arts.filter(~F.col("valid")).select("path", "position").write.parquet(f"{out}/quarantine")
-        m = arts.filter(F.col("valid") & contains_all(F.col("text"), keywords))
-        _latest_by_key(m, ["id"], ["path", "position"], ["title", "text"]).write.parquet(f"{out}/table")
-    finally:
-        arts.unpersist()
-        parsed.unpersist()
+    rows = A.archive_articles(A.unpack_archives(table(spark, folder, "article_archives")).withColumnRenamed("reason", "file_reason"))
+    rows = rows.withColumn("reason", F.coalesce("file_reason", "reason")).drop("file_reason")
+    matches, _ = write_apart(FD.articles_or_lines(rows, keywords), f"{out}/elements")
+    _latest_by_key(matches, ["id"], ["path", "position"], ["title", "text"]).write.parquet(f"{out}/table")
     return spark.read.parquet(f"{out}/table")

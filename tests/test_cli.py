@@ -26,7 +26,7 @@ def test_archive_files_are_read_whole(spark, scratch):
     _write_archives(f"{scratch}/archives")
     files = read_archive_files(spark, f"{scratch}/archives")
     got = sorted((os.path.basename(r["path"]), r["position"], r["key"]) for r in
-                 A.archive_elements(files, keyed=True).collect())
+                 A.with_keys(A.archive_elements(files)).collect())
     assert got == [("a.json", 0, 0), ("a.json", 1, 1), ("b.json", 0, 2)]
 
 

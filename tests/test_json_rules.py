@@ -12,6 +12,9 @@ CASES = [
     ('  {"id":"a","title":"t","text":"x"}  trailing words', None),
     ('{"id":"a","id":"b","title":"t","text":"x"}', "duplicate_key"),
     ("[1,2]", "not_object"),
+    ('[{"a":1,"a":2}]', "not_object"),
+    (' [{"a":1,"a":2}] tail', "not_object"),
+    ('[{"a":1,"a":2}', "not_json"),
     ('"just a string"', "not_object"),
     ("", "not_json"),
     ("   ", "not_json"),
