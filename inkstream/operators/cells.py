@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from inkstream.functions.codecs import utf8_text
 from inkstream.operators.latest import latest_by_key
+from inkstream.operators.running import with_neighbours
 
 FAMILY = "main"
 COLUMN_QUALIFIERS = (("title", "Title"), ("text", "Text"))
@@ -93,3 +94,19 @@ def upsert_changes(store: DataFrame, latest: DataFrame) -> DataFrame:
         .otherwise("update")
     )
     return j.select("id", change.alias("change"), F.col("lines").cast("long"))
+
+
+def store_timeline(cells: DataFrame, family: str = FAMILY) -> DataFrame:
+    """Every state each article has had: id, valid_from, valid_to, title and text.
+
+    A state begins at each version of the article's Title or Text cell and lasts until the next one;
+    ``valid_to`` is NULL for the newest.  A write of one cell keeps the other's value, which is NULL
+    before its first.
+    """
+    main = cells.filter((F.col("family") == family) & F.col("qualifier").isin("Title", "Text"))
+    written = [F.max(F.when(F.col("qualifier") == q, F.col("value"))).alias(c) for c, q in COLUMN_QUALIFIERS]
+    states = main.groupBy(F.col("row_key").alias("id"), F.col("version").alias("valid_from")).agg(*written)
+    kept = {f"last_{c}": F.when(F.col(c).isNotNull(), F.struct("valid_from", c)) for c, _ in COLUMN_QUALIFIERS}
+    seen = with_neighbours(states, ["id"], ["valid_from"], before=kept, after={"valid_to": F.col("valid_from")})
+    value = [utf8_text(F.coalesce(c, f"last_{c}.{c}")).alias(c) for c, _ in COLUMN_QUALIFIERS]
+    return seen.select("id", "valid_from", "valid_to", *value)

@@ -7,13 +7,16 @@ lines with the same ``id``; arrival order is ``(arrived_at, line_id)``.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inkstream.functions import json_fields as J
 from inkstream.functions.keywords import contains_all
+from inkstream.operators.keywords import matched_rules
+from inkstream.operators.latest import latest_by_key
+from inkstream.operators.running import with_neighbours
 
 ARRIVAL_ORDER = ("arrived_at", "line_id")
 
@@ -251,3 +254,52 @@ def arrival_lag_report(lines: DataFrame, accuracy: int = 10000) -> DataFrame:
         F.percentile_approx(lag, 0.5, accuracy).alias("median_lag_seconds"),
         F.percentile_approx(lag, 0.99, accuracy).alias("p99_lag_seconds"),
     )
+
+
+def discovered_articles(lines: DataFrame, *more: Column) -> DataFrame:
+    """Valid deliveries with the instant they were discovered: line_id, arrived_at, id, discovered and ``more``.
+
+    ``more`` are column expressions on ``_doc``, the parsed line, and ``text``.  ``discovered`` is NULL where
+    ``discoverDate`` is absent or doesn't fit.
+    """
+    parsed = with_document(lines.select("line_id", "arrived_at", "value"))
+    valid = parsed.filter(J.article_reason(F.col("value"), F.col("_doc")).isNull())
+    doc = J.recovered_document(F.col("value"), F.col("_doc"))
+    fields = valid.select("line_id", "arrived_at", J.field_string(doc, "id").alias("id"), J.field_string(doc, "text").alias("text"), doc.alias("_doc"))
+    date = _typed(F.col("_doc"), "$.discoverDate", ("STRING",), "string")
+    discovered = F.try_to_timestamp(date, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSZ"))
+    return dedupe_deliveries(fields.select("line_id", "arrived_at", "id", discovered.alias("discovered"), *more))
+
+
+def out_of_order_revisions(lines: DataFrame) -> DataFrame:
+    """Revisions that arrive after a revision of the same article that was discovered later.
+
+    Columns: line_id, id, arrived_at, discovered and ``newest_before``, the latest discovery among the
+    article's earlier revisions.  Revisions without a readable discovery time take no part.
+    """
+    timed = discovered_articles(lines).filter("discovered is not null")
+    seen = with_neighbours(timed, ["id"], ARRIVAL_ORDER, before={"newest_before": F.col("discovered")})
+    return seen.filter("newest_before > discovered").select("line_id", "id", "arrived_at", "discovered", "newest_before")
+
+
+def rule_daily_trends(lines: DataFrame, rules: Sequence[tuple[int, Sequence[str]]]) -> DataFrame:
+    """Per keyword rule and UTC day of discovery: articles, sites that carry them and their mean sentiment.
+
+    An article counts once per rule and day, by its last matching revision found that day, so a late line
+    replaces what an earlier one said.  Articles without a readable discovery time form the day NULL.
+    """
+    doc = F.col("_doc")
+    matches = discovered_articles(
+        lines,
+        matched_rules(F.col("text"), rules).alias("rules"),
+        _typed(doc, "$.website.hostName", ("STRING",), "string").alias("host"),
+        _typed(doc, "$.metadata.finSentiment.sentiment", _NUMBER, "double").alias("sentiment"),
+    )
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("discovered") / 86400).cast("int"))
+    last = latest_by_key(
+        matches.select(F.explode("rules").alias("rule_id"), day.alias("day"), "id", *ARRIVAL_ORDER, "host", "sentiment"),
+        ["rule_id", "day", "id"], ARRIVAL_ORDER, ["host", "sentiment"],
+    )
+    return last.groupBy("rule_id", "day").agg(
+        F.count("*").alias("articles"), F.count_distinct("host").alias("sites"), F.avg("sentiment").alias("sentiment")
+    )

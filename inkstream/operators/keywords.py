@@ -12,6 +12,8 @@ from inkstream.functions.keywords import contains_all
 # Rules are compiled into one projection; larger rule tables are processed in
 # chunks of this many rules, each chunk one pass over the articles.
 RULES_PER_PASS = 256
+# Rules pass through the driver and into every plan; beyond this many, match by table instead.
+MAX_RULES = 10_000
 
 
 def filter_keywords(df: DataFrame, keywords: Iterable[str], column: str = "text") -> DataFrame:
@@ -23,16 +25,22 @@ def load_rules(rules: DataFrame) -> list[tuple[int, list[str]]]:
     """Read the keyword rule table as ``[(rule_id, keywords), ...]``.
 
     Rules are configuration, not data: the table is read through the driver in
-    chunks and compiled into expressions, so that matching needs no join.
+    chunks and compiled into expressions, so that matching needs no join.  More than
+    ``MAX_RULES`` rules are refused.
     """
+    if rules.limit(MAX_RULES + 1).count() > MAX_RULES:
+        raise ValueError(f"more than {MAX_RULES} keyword rules")
     out = []
     for row in rules.select("rule_id", "keywords").toLocalIterator():
         out.append((int(row["rule_id"]), list(row["keywords"] or [])))
     return out
 
 
-def _matched_rule_ids(text: Column, rules: Sequence[tuple[int, list[str]]]) -> Column:
-    hits = [F.when(contains_all(text, kws), F.lit(rid)) for rid, kws in rules]
+def matched_rules(text: Column, rules: Sequence[tuple[int, Sequence[str]]]) -> Column:
+    """The ids of all rules that ``text`` matches, in the rules' order."""
+    if not rules:
+        return F.array().cast("array<bigint>")
+    hits = [F.when(contains_all(text, kws), F.lit(rid).cast("long")) for rid, kws in rules]
     return F.filter(F.array(*hits), lambda x: x.isNotNull())
 
 
@@ -50,7 +58,7 @@ def with_rule_matches(
     for i in range(0, len(rules), RULES_PER_PASS):
         chunk = rules[i : i + RULES_PER_PASS]
         parts.append(
-            df.select("*", F.explode(_matched_rule_ids(F.col(column), chunk)).alias("rule_id"))
+            df.select("*", F.explode(matched_rules(F.col(column), chunk)).alias("rule_id"))
         )
     out = parts[0]
     for p in parts[1:]:

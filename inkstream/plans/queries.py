@@ -24,6 +24,7 @@ from inkstream.operators import cells as C
 from inkstream.operators import feed as FD
 from inkstream.operators import keywords as K
 from inkstream.operators import topic as TP
+from inkstream.operators import intakes as U
 from inkstream.operators.encode import JSON_OPTIONS, encode_json_lines as _encode_json_lines
 from inkstream.operators.latest import global_positions, top_n_per_group
 from inkstream.operators.latest import latest_by_key as _latest_by_key
@@ -117,6 +118,16 @@ def arrival_lag_report(spark: SparkSession, folder: str) -> DataFrame:
     return FD.arrival_lag_report(table(spark, folder, "wire_lines"))
 
 
+def out_of_order_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Revisions that a store ordered by discovery time would get wrong: they arrive after a later-discovered one."""
+    return FD.out_of_order_revisions(table(spark, folder, "wire_lines"))
+
+
+def rule_daily_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Each keyword rule's articles, sites and mean sentiment per day of discovery."""
+    return FD.rule_daily_trends(table(spark, folder, "wire_lines"), K.load_rules(table(spark, folder, "keyword_rules")))
+
+
 def micro_batch_report(spark: SparkSession, folder: str, interval_seconds: int = 3) -> DataFrame:
     """Lines and valid articles per arrival window of ``interval_seconds``."""
     return FD.micro_batch_report(table(spark, folder, "wire_lines"), interval_seconds)
@@ -205,6 +216,11 @@ def store_rows(spark: SparkSession, folder: str) -> DataFrame:
     return C.store_rows(table(spark, folder, "store_cells"))
 
 
+def store_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Every state each stored article has had, and when it held."""
+    return C.store_timeline(table(spark, folder, "store_cells"))
+
+
 def compact_store(spark: SparkSession, folder: str) -> DataFrame:
     """Write the store with only visible cell versions to a new location and read it back."""
     out = work_path(spark, "compacted-store")
@@ -360,3 +376,18 @@ def archive_filter_store(spark: SparkSession, folder: str, keywords: Sequence[st
     matches, _ = write_apart(FD.articles_or_lines(rows, keywords), f"{out}/elements")
     _latest_by_key(matches, ["id"], ["path", "position"], ["title", "text"]).write.parquet(f"{out}/table")
     return spark.read.parquet(f"{out}/table")
+
+
+# ----------------------------------------------------------------- all intakes
+
+
+def unify_article_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Write one current article table from the feed, the archives and the news topic, and the quarantine of all three."""
+    out = work_path(spark, "unified")
+    items = U.intake_items(
+        table(spark, folder, "wire_lines"), table(spark, folder, "article_archives"), TP.of_topic(table(spark, folder, "topic_messages"), NEWS)
+    )
+    articles, rejected = write_apart(U.classify_items(items), f"{out}/items")
+    U.quarantined_items(rejected).write.parquet(f"{out}/quarantine")
+    U.current_articles(articles).write.parquet(f"{out}/table")
+    return spark.read.parquet(f"{out}/table")
