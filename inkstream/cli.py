@@ -92,7 +92,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
 
         elements, rejected = write_apart(A.unpack_archives(read_archive_files(spark, args.archives)), f"{args.receipts}/elements")
         rejected.select("path", "reason").write.mode("errorifexists").parquet(f"{args.receipts}/rejected")
-        receipts = TopicLog(spark, args.topic_log).publish(A.with_keys(elements).select("key", "value"), args.topic)
+        receipts = TopicLog(spark, args.topic_log).publish(A.with_keys(elements).select("key", "value"), args.topic, counted=True)
         receipts.write.mode("errorifexists").parquet(f"{args.receipts}/receipts")
     return 0
 

@@ -187,9 +187,10 @@ def parse_full_articles(lines: DataFrame) -> DataFrame:
 
 def revision_history(lines: DataFrame) -> DataFrame:
     """Per article id: valid deliveries, arrival span, distinct titles and last line."""
-    arts = parse_articles(lines, keep=("line_id", "arrived_at"))
+    # With copies gone first, one distinct count is left, and rows aren't multiplied.
+    arts = dedupe_deliveries(parse_articles(lines, keep=("line_id", "arrived_at")).drop("text"))
     return arts.groupBy("id").agg(
-        F.count_distinct("line_id").alias("revisions"),
+        F.count("*").alias("revisions"),
         F.min("arrived_at").alias("first_arrived"),
         F.max("arrived_at").alias("last_arrived"),
         F.count_distinct("title").alias("titles"),

@@ -14,7 +14,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from inkstream.functions.codecs import key_hex, utf8_bytes
 from inkstream.functions.display import display_line
@@ -29,6 +28,7 @@ from inkstream.operators.encode import JSON_OPTIONS, encode_json_lines as _encod
 from inkstream.operators.latest import global_positions, top_n_per_group
 from inkstream.operators.latest import latest_by_key as _latest_by_key
 from inkstream.plans.tables import table
+from inkstream.schemas import ARTICLE
 from inkstream.session import work_path
 from inkstream.sources.cell_store import compact, read_cells, write_article_versions
 from inkstream.sources.keyed_table import KeyedTable
@@ -179,26 +179,22 @@ def to_cells(spark: SparkSession, folder: str) -> DataFrame:
     return C.to_cells(table(spark, folder, "news_articles"))
 
 
+def reset_article_table(spark: SparkSession, folder: str, root: str) -> KeyedTable:
+    """A keyed table that held the store's articles, made anew: empty, with (id, title, text) and a fresh checkpoint."""
+    # A load writes one row per id, so any order serves.
+    articles = KeyedTable(spark, root, ARTICLE, order=("title", "text"))
+    articles.write_batch(C.store_rows(table(spark, folder, "store_cells")), 0)
+    articles.reset()
+    return articles
+
+
 def table_reset(spark: SparkSession, folder: str, keywords: Sequence[str] = DEFAULT_KEYWORDS) -> DataFrame:
-    """Load the store into a keyed table, reset it, then load keyword-matching articles."""
-    schema = T.StructType(
-        [
-            T.StructField("id", T.StringType()),
-            T.StructField("title", T.StringType()),
-            T.StructField("text", T.StringType()),
-            T.StructField("discoverDate", T.TimestampType()),
-        ]
-    )
-    kt = KeyedTable(spark, work_path(spark, "article-table"), schema, order=("discoverDate", "title", "text"))
-    old = C.store_rows(table(spark, folder, "store_cells")).select("id", "title", "text", F.col("updated").alias("discoverDate"))
-    kt.ensure()
-    kt.write_batch(old, 0)
-    kt.reset()
-    arts = table(spark, folder, "news_articles")
+    """Reset the keyed article table, then load the newest keyword-matching article of every id."""
+    articles = reset_article_table(spark, folder, work_path(spark, "article-table"))
     ok = F.col("id").isNotNull() & (F.col("id") != "") & F.col("title").isNotNull()
-    load = arts.filter(ok & contains_all(F.col("text"), keywords))
-    kt.write_batch(load, 0)
-    return kt.read().select("id", "title", "text")
+    load = table(spark, folder, "news_articles").filter(ok & contains_all(F.col("text"), keywords))
+    articles.write_batch(_latest_by_key(load, ["id"], ["discoverDate", "title", "text"], ["title", "text"]), 0)
+    return articles.read()
 
 
 # ------------------------------------------------------------------- store
@@ -298,7 +294,7 @@ def topic_publish(spark: SparkSession, folder: str) -> DataFrame:
     log = TopicLog(spark, work_path(spark, "topic"))
     runs = []
     for run in (1, 2):
-        receipts = log.publish(records, NEWS)
+        receipts = log.publish(records, NEWS, counted=True)
         runs.append(receipts.withColumn("run", F.lit(run)))
     back = TP.decode_messages(log.read(NEWS))
     # Offsets identify messages; the run is recovered from the receipts.
@@ -352,7 +348,7 @@ def publish_archive_table(spark: SparkSession, folder: str, out: str) -> TopicLo
     Archives are parsed once; rejected files are reported beside the elements.
     """
     log = TopicLog(spark, f"{out}/topic")
-    log.publish(A.with_keys(_unpacked_archives(spark, folder, out)).select("key", "value"), NEWS)
+    log.publish(A.with_keys(_unpacked_archives(spark, folder, out)).select("key", "value"), NEWS, counted=True)
     return log
 
 

@@ -47,3 +47,7 @@ class BatchLog:
         if not path_exists(self.spark, self.path):
             return self.spark.createDataFrame([], self.full_schema)
         return self.spark.read.schema(self.full_schema).parquet(self.path)
+
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows of one batch that has been written."""
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/batch_id={int(batch_id)}")

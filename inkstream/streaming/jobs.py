@@ -18,7 +18,9 @@ from inkstream.functions.display import display_line
 from inkstream.functions.keywords import contains_all
 from inkstream.operators.feed import ARRIVAL_ORDER, classify_articles, dedupe_deliveries
 from inkstream.operators.keywords import with_rule_matches
+from inkstream.operators.latest import latest_by_key
 from inkstream.operators.topic import message_articles, message_titles, relay_lines
+from inkstream.session import list_dirs
 from inkstream.sources.batch_log import BatchLog
 from inkstream.sources.keyed_table import KeyedTable
 from inkstream.sources.landing import read_feed
@@ -71,8 +73,14 @@ def article_table(spark: SparkSession, root: str) -> KeyedTable:
     return KeyedTable(spark, root, ARTICLE_ROW, key=("id",), order=ARRIVAL_ORDER)
 
 
+def _current(spark: SparkSession, root: str) -> str:
+    """The folder of the newest generation under ``root``, or ``root`` itself if nothing was ever reset."""
+    generations = [d for d in list_dirs(spark, root) if d.startswith("gen=")]
+    return f"{root}/{max(generations, key=lambda d: int(d[4:]))}" if generations else root
+
+
 def quarantine_log(spark: SparkSession, root: str) -> BatchLog:
-    return BatchLog(spark, root, QUARANTINE_ROW)
+    return BatchLog(spark, _current(spark, root), QUARANTINE_ROW)
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -84,9 +92,25 @@ class FeedSinks:
     """Where the filter-and-store job writes: table, quarantine and preview log."""
 
     def __init__(self, spark: SparkSession, table_root: str, quarantine_root: str, preview_root: str | None = None):
+        self.spark = spark
         self.table = article_table(spark, table_root)
-        self.quarantine = quarantine_log(spark, quarantine_root)
-        self.preview = BatchLog(spark, preview_root, PREVIEW_ROW) if preview_root else None
+        self.quarantine_root = quarantine_root
+        self.preview_root = preview_root
+
+    @property
+    def quarantine(self) -> BatchLog:
+        return quarantine_log(self.spark, self.quarantine_root)
+
+    @property
+    def preview(self) -> BatchLog | None:
+        return BatchLog(self.spark, _current(self.spark, self.preview_root), PREVIEW_ROW) if self.preview_root else None
+
+    def reset(self) -> None:
+        """Start all three anew, with a new checkpoint; what was there stays in older generations."""
+        generation = self.table.reset()
+        BatchLog(self.spark, f"{self.quarantine_root}/{generation}", QUARANTINE_ROW).create_empty()
+        if self.preview_root:
+            BatchLog(self.spark, f"{self.preview_root}/{generation}", PREVIEW_ROW).create_empty()
 
 
 def filter_and_store(
@@ -104,12 +128,12 @@ def filter_and_store(
     """Stream the landing folder, keep keyword matches, preview each batch and upsert by id.
 
     Invalid lines go to the quarantine with their raw value and reason.  The
-    table and its checkpoint are reset together, and only when ``reset`` is
-    set; otherwise a restart resumes where the checkpoint left off.
+    table, its checkpoint, the quarantine and the preview are reset together, and only
+    when ``reset`` is set; otherwise a restart resumes where the checkpoint left off.
     """
     if reset:
-        sinks.table.reset()
-    checkpoint = sinks.table.checkpoint
+        sinks.reset()
+    checkpoint, quarantine, preview = sinks.table.checkpoint, sinks.quarantine, sinks.preview
     keywords = list(keywords)
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -117,14 +141,14 @@ def filter_and_store(
         # the table keeps the latest row per id, which copies cannot change.
         lines = classify_articles(batch).persist()
         try:
-            sinks.quarantine.write_batch(dedupe_deliveries(lines.filter(F.col("reason").isNotNull())), batch_id)
+            quarantine.write_batch(dedupe_deliveries(lines.filter(F.col("reason").isNotNull())), batch_id)
             matches = lines.filter(F.col("reason").isNull() & contains_all(F.col("text"), keywords))
             shown = matches.select("source", "arrived_at", "line_id", display_line(F.col("title"), label).alias("line"))
             rows = preview_rows(shown, ARRIVAL_ORDER)
             print_preview(rows, batch_id, emit)
-            if sinks.preview is not None and rows:
+            if preview is not None and rows:
                 kept = [(r["source"], r["n"], r["line"], r["more"]) for r in rows]
-                sinks.preview.write_batch(spark.createDataFrame(kept, PREVIEW_ROW), batch_id)
+                preview.write_batch(spark.createDataFrame(kept, PREVIEW_ROW), batch_id)
             sinks.table.write_batch(matches, batch_id)
         finally:
             lines.unpersist()
@@ -411,38 +435,39 @@ def intake_report(
 WINDOW_ROW = T.StructType(
     [
         T.StructField("batch_start", T.TimestampType()),
-        T.StructField("line_id", T.LongType()),
-        T.StructField("article", T.BooleanType()),
+        T.StructField("lines", T.LongType()),
+        T.StructField("articles", T.LongType()),
     ]
 )
 
 
 def arrival_windows(
     spark: SparkSession, landing: str, out_root: str, checkpoint: str, interval_seconds: int = 3,
-    trigger: str = "available_now", files_per_batch: int | None = None,
+    trigger: str = "interval", files_per_batch: int | None = None, copies_within: str | None = None,
 ):
-    """Assign every delivered line to its arrival window of ``interval_seconds``.
+    """Count lines and valid articles per arrival window, as a streaming aggregation.
 
-    Live, the query triggers every ``interval_seconds`` (``trigger="interval"``)
-    so arrival and processing time agree; each batch records its lines with
-    their window and validity, and :func:`window_report` sums them up.
+    The query triggers every ``interval_seconds``, so live, arrival and processing time agree.  The counts
+    so far are in Spark's state store; each batch records the windows that it changed, and
+    :func:`window_report` reads the last state of each.  A line counts once, however often it is
+    delivered.  For that its id is remembered, for ever or, with ``copies_within`` (such as
+    ``"7 days"``), as long as copies are expected; lines that arrive later than that are dropped.
     """
     log = BatchLog(spark, out_root, WINDOW_ROW)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        c = classify_articles(batch.select("line_id", "arrived_at", "value"))
-        secs = F.unix_seconds(F.col("arrived_at"))
-        start_ts = F.timestamp_seconds(secs - F.pmod(secs, F.lit(interval_seconds)))
-        marked = c.select(start_ts.alias("batch_start"), "line_id", F.col("reason").isNull().alias("article"))
-        log.write_batch(marked.distinct(), batch_id)
-
-    return start(read_feed(spark, landing, files_per_batch), process, checkpoint, trigger,
-                 interval=f"{interval_seconds} seconds", name="arrival_windows")
+    lines = read_feed(spark, landing, files_per_batch).select("line_id", "arrived_at", "value")
+    known = ["line_id"]
+    if copies_within:
+        # A copy has the arrival time of the first delivery, so that can say when an id is forgotten.
+        lines, known = lines.withWatermark("arrived_at", copies_within), ["line_id", "arrived_at"]
+    marked = classify_articles(lines).select("line_id", "arrived_at", F.col("reason").isNull().alias("article"))
+    counts = marked.dropDuplicates(known).groupBy(F.window("arrived_at", f"{interval_seconds} seconds").alias("window")).agg(
+        F.count("*").alias("lines"), F.count_if("article").alias("articles")
+    )
+    changed = counts.select(F.col("window.start").alias("batch_start"), "lines", "articles")
+    return start(changed, log.write_batch, checkpoint, trigger, interval=f"{interval_seconds} seconds",
+                 name="arrival_windows", output_mode="update")
 
 
 def window_report(spark: SparkSession, out_root: str) -> DataFrame:
-    """Per arrival window: distinct lines and valid articles (a line counts once)."""
-    rows = BatchLog(spark, out_root, WINDOW_ROW).read().dropDuplicates(["line_id"])
-    return rows.groupBy("batch_start").agg(
-        F.count("*").alias("lines"), F.count(F.when(F.col("article"), 1)).alias("articles")
-    )
+    """Per arrival window: distinct lines and valid articles, as of the last batch that changed it."""
+    return latest_by_key(BatchLog(spark, out_root, WINDOW_ROW).read(), ["batch_start"], ["batch_id"], ["lines", "articles"])

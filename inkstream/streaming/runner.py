@@ -13,6 +13,7 @@ def start(
     trigger: str = "available_now",
     interval: str = "3 seconds",
     name: str | None = None,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Run ``process(batch_df, batch_id)`` for every micro-batch of ``stream``.
 
@@ -20,7 +21,7 @@ def start(
     many batches as the source's rate limit asks for, then stops by itself.
     ``trigger="interval"`` runs a batch every ``interval`` until stopped.
     """
-    w = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    w = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint).outputMode(output_mode)
     if name:
         w = w.queryName(name)
     if trigger == "available_now":

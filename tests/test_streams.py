@@ -249,3 +249,14 @@ def test_no_matches_leaves_empty_preview_and_table(spark, scratch):
     sinks = _run(spark, scratch, 1, "t")
     assert sinks.table.read().count() == 0
     assert sinks.preview.read().count() == 0
+
+
+def test_reset_starts_a_new_quarantine_and_preview(spark, scratch):
+    land(spark, f"{scratch}/landing", REVISIONS)
+    _run(spark, scratch, 1, "t")
+    sinks = _run(spark, scratch, 3, "t")
+    assert sinks.quarantine.read().filter("batch_id >= 0").select("batch_id").distinct().count() == 1
+    assert sorted(r["line_id"] for r in sinks.quarantine.read().collect()) == [5, 6]
+    assert {r["batch_id"] for r in sinks.preview.read().collect()} == {0}
+    sinks.reset()
+    assert sinks.quarantine.read().count() == sinks.preview.read().count() == sinks.table.read().count() == 0
