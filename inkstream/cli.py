@@ -86,11 +86,11 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         q.awaitTermination()
     else:
         from inkstream.operators import archives as A
-        from inkstream.sources.archive_files import read_archive_files
         from inkstream.sources.outcomes import write_apart
+        from inkstream.sources.split_archives import unpack_archive_files
         from inkstream.sources.topic_log import TopicLog
 
-        elements, rejected = write_apart(A.unpack_archives(read_archive_files(spark, args.archives)), f"{args.receipts}/elements")
+        elements, rejected = write_apart(unpack_archive_files(spark, args.archives), f"{args.receipts}/elements")
         rejected.select("path", "reason").write.mode("errorifexists").parquet(f"{args.receipts}/rejected")
         receipts = TopicLog(spark, args.topic_log).publish(A.with_keys(elements).select("key", "value"), args.topic, counted=True)
         receipts.write.mode("errorifexists").parquet(f"{args.receipts}/receipts")
