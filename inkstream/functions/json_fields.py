@@ -80,6 +80,11 @@ def _is_strict_array(raw: Column) -> Column:
     return F.json_array_length(raw).isNotNull() & F.from_json(raw, "array<string>", STRICT).isNotNull()
 
 
+def is_strict(raw: Column) -> Column:
+    """True for text that starts with one complete JSON object or array under the standard's own rules."""
+    return _is_strict_array(raw) | _is_strict_json(raw)
+
+
 def _fallback(raw: Column, name: str) -> Column:
     """A top-level field read on its own, for objects the variant parser rejected.
 

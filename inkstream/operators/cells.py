@@ -96,6 +96,35 @@ def upsert_changes(store: DataFrame, latest: DataFrame) -> DataFrame:
     return j.select("id", change.alias("change"), F.col("lines").cast("long"))
 
 
+def whole_writes(cells: DataFrame, family: str = FAMILY) -> DataFrame:
+    """Per article, its newest title and text that were written together, if it has any.
+
+    Columns: id, title, text, ``version`` (all NULL if Title and Text never came in one write as valid UTF-8)
+    and ``rolled_back``, true when a later write has only one of them or bytes that aren't UTF-8.
+    """
+    main = cells.filter((F.col("family") == family) & F.col("qualifier").isin("Title", "Text"))
+    valid = F.when(F.is_valid_utf8(F.col("value").cast("string")), F.col("value").cast("string"))
+    written = [F.max(F.when(F.col("qualifier") == q, valid)).alias(c) for c, q in COLUMN_QUALIFIERS]
+    writes = main.groupBy(F.col("row_key").alias("id"), "version").agg(*written)
+    whole = F.when(F.col("title").isNotNull() & F.col("text").isNotNull(), F.col("version"))
+    newest = writes.groupBy("id").agg(
+        F.max_by(F.struct("title", "text"), whole).alias("_write"), F.max(whole).alias("_whole"), F.max("version").alias("_last")
+    )
+    return newest.select(
+        "id", "_write.title", "_write.text", F.col("_whole").alias("version"), (F.col("_last") > F.col("_whole")).alias("rolled_back")
+    )
+
+
+def rolled_back_cells(cells: DataFrame, writes: DataFrame, family: str = FAMILY) -> DataFrame:
+    """``cells`` without the Title and Text cells that are newer than the article's newest whole write.
+
+    Older versions, other cells and articles that were never written whole stay as they are.
+    """
+    newest = writes.filter("rolled_back").select(F.col("id").alias("row_key"), F.col("version").alias("_whole"))
+    later = (F.col("family") == family) & F.col("qualifier").isin("Title", "Text") & (F.col("version") > F.col("_whole"))
+    return cells.join(newest, "row_key", "left").filter(~F.coalesce(later, F.lit(False))).select(*cells.columns)
+
+
 def store_timeline(cells: DataFrame, family: str = FAMILY) -> DataFrame:
     """Every state each article has had: id, valid_from, valid_to, title and text.
 

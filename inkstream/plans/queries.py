@@ -22,6 +22,7 @@ from inkstream.operators import archives as A
 from inkstream.operators import cells as C
 from inkstream.operators import feed as FD
 from inkstream.operators import keywords as K
+from inkstream.operators import repair as RP
 from inkstream.operators import topic as TP
 from inkstream.operators import intakes as U
 from inkstream.operators.encode import JSON_OPTIONS, encode_json_lines as _encode_json_lines
@@ -31,8 +32,10 @@ from inkstream.plans.tables import table
 from inkstream.schemas import ARTICLE
 from inkstream.session import work_path
 from inkstream.sources.cell_store import compact, read_cells, write_article_versions
+from inkstream.sources.feed_archive import write_daily_archives
 from inkstream.sources.keyed_table import KeyedTable
 from inkstream.sources.outcomes import write_apart
+from inkstream.sources.split_archives import unpack_archive_files
 from inkstream.sources.topic_log import TopicLog
 
 DEFAULT_KEYWORDS = ("big", "data")
@@ -82,6 +85,28 @@ def parse_full_articles(spark: SparkSession, folder: str) -> DataFrame:
     return FD.dedupe_deliveries(FD.parse_full_articles(table(spark, folder, "wire_lines")))
 
 
+def quarantine_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Cure quarantined lines where the cure is clear and merge them into the article table, where they first arrived."""
+    out = work_path(spark, "replay")
+    lines = FD.articles_or_lines(FD.classify_articles(table(spark, folder, "wire_lines")))
+    articles, rejected = write_apart(FD.dedupe_deliveries(lines), f"{out}/lines")
+    repaired, _ = write_apart(RP.replay_quarantine(rejected), f"{out}/quarantine")
+    RP.merge_repaired(articles, repaired).write.parquet(f"{out}/table")
+    return spark.read.parquet(f"{out}/table")
+
+
+def archive_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the feed's valid lines to daily archive files and read them back, keyed as the publisher would."""
+    out = work_path(spark, "feed-archive")
+    lines = FD.classify_articles(table(spark, folder, "wire_lines")).withColumn("value", F.coalesce(
+        F.when(F.col("reason").isNull(), F.get_json_object("value", "$")), "value"))
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("arrived_at") / 86400).cast("int"))
+    valid, _ = write_apart(FD.dedupe_deliveries(lines.drop(*ARTICLE.names)), f"{out}/lines")
+    write_daily_archives(valid.withColumn("day", day), f"{out}/archives", FD.ARRIVAL_ORDER)
+    elements, _ = write_apart(unpack_archive_files(spark, f"{out}/archives", glob="*.txt"), f"{out}/elements")
+    return A.keyed_ids(elements)
+
+
 def extract_title(spark: SparkSession, folder: str) -> DataFrame:
     """Write each feed line's title as text, whatever its JSON type; lines without one go to quarantine."""
     t = FD.extract_title(table(spark, folder, "wire_lines"), keep=("line_id", "source", "value"))
@@ -217,6 +242,17 @@ def store_timeline(spark: SparkSession, folder: str) -> DataFrame:
     return C.store_timeline(table(spark, folder, "store_cells"))
 
 
+def repair_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the store without half-written revisions to a new location; return each article's newest whole write."""
+    out = work_path(spark, "repaired-store")
+    cells = table(spark, folder, "store_cells")
+    C.whole_writes(cells).write.parquet(f"{out}/writes")
+    writes = spark.read.parquet(f"{out}/writes")
+    C.rolled_back_cells(cells, writes).write.parquet(f"{out}/cells")
+    writes.filter("version is null").select("id").write.parquet(f"{out}/never_whole")
+    return writes.filter("version is not null")
+
+
 def compact_store(spark: SparkSession, folder: str) -> DataFrame:
     """Write the store with only visible cell versions to a new location and read it back."""
     out = work_path(spark, "compacted-store")
