@@ -21,20 +21,27 @@ ROUNDS = 8
 
 @dataclass(frozen=True)
 class Kind:
-    """What one kind of personal data looks like."""
+    """What one kind of personal data looks like; no pattern has a group that captures."""
 
     name: str
     pattern: str
 
 
-#: In order of precedence where they could overlap.
+#: What stands before a secret that is assigned to a name: ``password=``, ``api_key: "`` and the like.
+ASSIGNMENT = r"""(?i:(?<![a-z])(?:password|passwd|pwd|secret|token|api[_-]?key)["']?\s?(?:=\s?["']?|:\s?["']?(?=[^\s"']*\d)))"""
+
+#: In order of precedence where they begin at the same place.  A secret is matched with its name, which tells it from all else.
 KINDS = (
+    Kind("credential", ASSIGNMENT + r"""[^\s"']{8,}|\bAKIA[0-9A-Z]{16}\b"""),
     Kind("email", r"(?<![\w.%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"),
-    Kind("credential", r"\bAKIA[0-9A-Z]{16}\b|(?<=password=)[^\s\"']{8,}|(?<=token = \")[0-9A-Za-z_-]{16,}(?=\")"),
     Kind("date", r"(?<![\d.-])(?:1[89]|2[01])\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\d-])"),
+    Kind("short date", r"(?<![\d./-])\d\d?(?:\.\d\d?\.|/\d\d?/)(?:1[89]|2[01])\d\d(?![\d/-]|\.\d)"),
     Kind("ip", r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\.?\d)"),
     Kind("phone", r"(?<![\d(])(?:\+1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}(?!\d)"),
-    Kind("card", r"(?<![\w.-])[2-6]\d{3}(?:[ -]?\d{4}){3}(?![\w-])"),
+    Kind("world phone", r"(?<![\w+])\+[2-9]\d(?:[ ./()-]{0,3}\d){6,12}(?!\d)"),
+    Kind("social security", r"(?<![\d-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\d-])"),
+    Kind("card", r"(?<![\w.-])(?:[2-6]\d{3}(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5})(?![\w-])"),
+    Kind("account", r"\b[A-Z]{2}\d\d(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?\b"),
 )
 _ANY = "|".join(f"(?:{k.pattern})" for k in KINDS)
 
@@ -65,13 +72,13 @@ def _digits(text: Column) -> Column:
     return F.regexp_replace(text, "[^0-9]", "")
 
 
-def _refill(form: Column, digits: Column) -> Column:
-    """``form`` with its digits replaced, in order, by those given."""
+def _refill(form: Column, digits: Column, kind: str = "[0-9]") -> Column:
+    """``form`` with its digits, or characters of another ``kind``, replaced in order by those given."""
     signs = F.split(form, "")
     start = F.struct(F.lit("").alias("text"), F.lit(1).alias("next"))
 
     def put(state: Column, sign: Column) -> Column:
-        digit = sign.rlike("[0-9]")
+        digit = sign.rlike(kind)
         return F.struct(
             F.concat(state["text"], F.when(digit, F.substr(digits, state["next"], F.lit(1))).otherwise(sign)).alias("text"),
             (state["next"] + digit.cast("int")).alias("next"),
@@ -85,13 +92,13 @@ def _pad(number: Column, width: int) -> Column:
 
 
 def luhn_sum(digits: Column) -> Column:
-    """The checksum of a card number's 16 digits; valid numbers have a multiple of 10."""
+    """The checksum of a card number's digits; valid numbers have a multiple of 10."""
 
     def add(total: Column, i: Column) -> Column:
-        doubled = F.substr(digits, i, F.lit(1)).cast("int") * (1 + i % 2)
+        doubled = F.substr(digits, i, F.lit(1)).cast("int") * (1 + (F.length(digits) - i) % 2)
         return total + doubled - F.when(doubled > 9, 9).otherwise(0)
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(16)), F.lit(0), add)
+    return F.aggregate(F.sequence(F.lit(1), F.length(digits)), F.lit(0), add)
 
 
 def phone_pseudonym(found: Column, key: str) -> Column:
@@ -107,10 +114,13 @@ def phone_pseudonym(found: Column, key: str) -> Column:
 
 
 def card_pseudonym(found: Column, key: str) -> Column:
-    """The first digit stays, the last one is the checksum; numbers with a wrong one aren't cards and stay."""
+    """What names the issuer stays, the last digit is the checksum; numbers with a wrong one aren't cards and stay."""
     digits = _digits(found)
-    body = permute(F.substring(digits, 2, 14).cast("long"), 10_000_000, 10_000_000, key, "card")
-    new = F.concat(F.substring(digits, 1, 1), _pad(body, 14))
+    long = permute(F.substring(digits, 2, 14).cast("long"), 10_000_000, 10_000_000, key, "card")
+    short = permute(F.substring(digits, 3, 12).cast("long"), 1_000_000, 1_000_000, key, "card")
+    new = F.when(F.length(digits) == 16, F.concat(F.substring(digits, 1, 1), _pad(long, 14))).otherwise(
+        F.concat(F.substring(digits, 1, 2), _pad(short, 12))
+    )
     check = (10 - luhn_sum(F.concat(new, F.lit("0"))) % 10) % 10
     return F.when(luhn_sum(digits) % 10 == 0, _refill(found, F.concat(new, check.cast("string")))).otherwise(found)
 
@@ -121,12 +131,72 @@ def ip_pseudonym(found: Column, key: str) -> Column:
     return F.concat_ws(".", *((F.floor(new / (1 << shift)) % 256).cast("string") for shift in (24, 16, 8, 0)))
 
 
-def date_pseudonym(found: Column, key: str) -> Column:
-    """The 146,097 days of the years 1800 to 2199; days that no calendar has stay."""
+def _other_day(day: Column, key: str) -> Column:
+    """Permute the 146,097 days of the years 1800 to 2199."""
     first = F.lit("1800-01-01").cast("date")
-    day = F.try_to_date(found, "yyyy-MM-dd")
-    new = F.date_add(first, permute(F.date_diff(day, first).cast("long"), 189, 773, key, "date").cast("int"))
-    return F.coalesce(new.cast("string"), found)
+    return F.date_add(first, permute(F.date_diff(day, first).cast("long"), 189, 773, key, "date").cast("int"))
+
+
+def date_pseudonym(found: Column, key: str) -> Column:
+    """Days that no calendar has stay."""
+    return F.coalesce(_other_day(F.try_to_date(found, "yyyy-MM-dd"), key).cast("string"), found)
+
+
+def short_date_pseudonym(found: Column, key: str) -> Column:
+    """Dates like 3.12.1984 and 03/12/1984, the day first, or the month if it can't be; zeros in front are kept or left out."""
+    plain = F.translate(found, "/", ".")
+    day_first, month_first = F.try_to_date(plain, "d.M.yyyy"), F.try_to_date(plain, "M.d.yyyy")
+    padded = plain.rlike(r"^\d\d\.\d\d")
+
+    def written(day: Column, wide: str, narrow: str) -> Column:
+        new = _other_day(day, key)
+        return F.when(padded, F.date_format(new, wide)).otherwise(F.date_format(new, narrow))
+
+    new = F.coalesce(written(day_first, "dd.MM.yyyy", "d.M.yyyy"), written(month_first, "MM.dd.yyyy", "M.d.yyyy"))
+    return F.coalesce(F.when(F.contains(found, F.lit("/")), F.translate(new, ".", "/")).otherwise(new), found)
+
+
+def world_phone_pseudonym(found: Column, key: str) -> Column:
+    """The first three digits, which name the country, and the one after them stay."""
+    digits = _digits(found)
+    rest = F.length(digits) - 4
+    left = F.pow(F.lit(10), F.floor(rest / 2)).cast("long")
+    right = F.pow(F.lit(10), F.ceil(rest / 2)).cast("long")
+    place = permute(F.substr(digits, F.lit(5)).cast("long"), left, right, key, "world phone")
+    return _refill(found, F.concat(F.left(digits, F.lit(4)), F.lpad(place.cast("string"), rest.cast("int"), F.lit("0"))))
+
+
+def social_security_pseudonym(found: Column, key: str) -> Column:
+    """Areas run from 001 to 899 without 666, groups from 01 to 99, serial numbers from 0001 to 9999."""
+    area, group, serial = (F.substring(found, a, n).cast("long") for a, n in ((1, 3), (5, 2), (8, 4)))
+    area = area - 1 - (area > 666).cast("int")
+    place = permute((area * 99 + group - 1) * 9999 + serial - 1, 898 * 99, 9999, key, "social security")
+    new = F.floor(place / (99 * 9999)) + 1
+    return F.concat_ws("-", _pad(new + (new >= 666).cast("int"), 3), _pad(F.floor(place / 9999) % 99 + 1, 2), _pad(place % 9999 + 1, 4))
+
+
+def account_check(account: Column) -> Column:
+    """The remainder by 97 of an international account number without spaces; 1 for a valid one."""
+
+    def add(rest: Column, sign: Column) -> Column:
+        letter = sign.rlike("[A-Z]")
+        return (rest * F.when(letter, 100).otherwise(10) + F.when(letter, F.ascii(sign) - 55).otherwise(F.ascii(sign) - 48)) % 97
+
+    return F.aggregate(F.split(F.concat(F.substr(account, F.lit(5)), F.left(account, F.lit(4))), ""), F.lit(0), add)
+
+
+def account_pseudonym(found: Column, key: str) -> Column:
+    """The country stays and the check digits are made anew; what has wrong ones is no account number and stays."""
+    account = F.replace(found, F.lit(" "), F.lit(""))
+    country, body = F.left(account, F.lit(2)), letter_pseudonym(F.substr(account, F.lit(5)), key, "account")
+    check = _pad(98 - account_check(F.concat(country, F.lit("00"), body)), 2)
+    return F.when(account_check(account) == 1, _refill(found, F.concat(country, check, body), "[0-9A-Z]")).otherwise(found)
+
+
+def credential_pseudonym(found: Column, key: str) -> Column:
+    """The name that a secret is assigned to stays; all of the secret is permuted."""
+    name = F.regexp_extract(found, f"^{ASSIGNMENT}", 0)
+    return F.concat(name, letter_pseudonym(F.substr(found, F.length(name) + 1), key, "credential"))
 
 
 def letter_pseudonym(found: Column, key: str, kind: str) -> Column:
@@ -162,34 +232,44 @@ def email_pseudonym(found: Column, key: str) -> Column:
 def _pseudonym(found: Column, kind: Column, key: str) -> Column:
     return (
         F.when(kind == "email", email_pseudonym(found, key))
-        .when(kind == "credential", letter_pseudonym(found, key, "credential"))
+        .when(kind == "credential", credential_pseudonym(found, key))
         .when(kind == "date", date_pseudonym(found, key))
+        .when(kind == "short date", short_date_pseudonym(found, key))
         .when(kind == "ip", ip_pseudonym(found, key))
         .when(kind == "phone", phone_pseudonym(found, key))
+        .when(kind == "world phone", world_phone_pseudonym(found, key))
+        .when(kind == "social security", social_security_pseudonym(found, key))
+        .when(kind == "account", account_pseudonym(found, key))
         .otherwise(card_pseudonym(found, key))
     )
 
 
 def kind_of(found: Column) -> Column:
-    """Which kind a match of any pattern is; matches differ enough to tell without what is around them."""
+    """Which kind a match is.
+
+    A secret is known by its name or as an access key, whatever it looks like; the shapes of all others differ.
+    """
     return (
-        F.when(F.contains(found, F.lit("@")), "email").when(found.rlike(r"^\d{4}-\d\d-\d\d$"), "date")
-        .when(found.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), "ip").when(found.rlike(r"^\d{4}([ -]?\d{4}){3}$"), "card")
-        .when(found.rlike(r"^[+(\d][\d ().+-]+$"), "phone").otherwise("credential")
+        F.when(found.rlike(f"^(?:{ASSIGNMENT}|AKIA[0-9A-Z]{{16}}$)"), "credential").when(F.contains(found, F.lit("@")), "email")
+        .when(found.rlike(r"^\d{4}-\d\d-\d\d$"), "date").when(found.rlike(r"^\d\d?[./]\d\d?[./]\d{4}$"), "short date")
+        .when(found.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), "ip").when(found.rlike(r"^\d{3}-\d\d-\d{4}$"), "social security")
+        .when(found.rlike("^[A-Z]"), "account").when(found.rlike(r"^\+[2-9]"), "world phone")
+        .when(found.rlike(r"^\d{4}([ -]?\d{4}){3}$|^\d{4}[ -]?\d{6}[ -]?\d{5}$"), "card").otherwise("phone")
     )
 
 
 def pseudonymise(documents: DataFrame, key: str) -> DataFrame:
     """``documents`` with personal data in ``text`` replaced, and ``n_replaced``, how many values were.
 
-    Finds mail addresses, card numbers with a right checksum, North American phone
-    numbers, IPv4 addresses, ISO dates, access keys, and what follows ``password=`` or is quoted after
-    ``token =``.  Everything around them stays as it is.  All rows and other
+    Finds mail addresses, card and international account numbers with a right checksum, North American and
+    international phone numbers, social security numbers, IPv4 addresses, dates in figures, access keys, and
+    secrets of eight characters or more assigned to names such as ``password`` or ``token`` (after a colon, only
+    those with a digit).  Everything around them stays as it is.  All rows and other
     columns are kept; a column named ``n_replaced`` is replaced.  Null and empty
     texts stay as they are.
     """
     rest = [c for c in documents.columns if c not in ("text", "n_replaced")]
-    could_hold = F.col("text").rlike(r"[0-9@]|AKIA|password=|token = ")
+    could_hold = F.col("text").rlike(r"[0-9@=]")
     found = F.when(could_hold, F.regexp_extract_all("text", F.lit(_ANY), F.lit(0)))
     rows = documents.select(*rest, "text", found.alias("_found"))
     new = F.transform("_found", lambda x: _pseudonym(x, kind_of(x), key))
