@@ -17,9 +17,14 @@ from inkstream.session import work_path
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier, trained on the table ``labels``, rejects."""
+    """Drop documents that the quality classifier, trained on the table ``labels``, rejects.
+
+    Null and empty texts get the score of the bias alone; rows that repeat an id are judged each by its text.
+    """
     weights = quality.train(docs, table(spark, sf_dir, "labels"))
-    return quality.score(docs, weights, *docs.columns).where(F.col("score") >= quality.THRESHOLD).drop("score")
+    # The row travels as one column, so that none of its own columns can clash with the score.
+    scored = quality.score(docs, weights, F.struct(*docs.columns).alias("row"))
+    return scored.where(F.col("score") >= quality.THRESHOLD).select("row.*")
 
 
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
