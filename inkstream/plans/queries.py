@@ -204,7 +204,7 @@ def to_cells(spark: SparkSession, folder: str) -> DataFrame:
     return C.to_cells(table(spark, folder, "news_articles"))
 
 
-def reset_article_table(spark: SparkSession, folder: str, root: str) -> KeyedTable:
+def reset_article_table(spark: SparkSession, root: str, folder: str) -> KeyedTable:
     """A keyed table that held the store's articles, made anew: empty, with (id, title, text) and a fresh checkpoint."""
     # A load writes one row per id, so any order serves.
     articles = KeyedTable(spark, root, ARTICLE, order=("title", "text"))
@@ -215,7 +215,7 @@ def reset_article_table(spark: SparkSession, folder: str, root: str) -> KeyedTab
 
 def table_reset(spark: SparkSession, folder: str, keywords: Sequence[str] = DEFAULT_KEYWORDS) -> DataFrame:
     """Reset the keyed article table, then load the newest keyword-matching article of every id."""
-    articles = reset_article_table(spark, folder, work_path(spark, "article-table"))
+    articles = reset_article_table(spark, work_path(spark, "article-table"), folder)
     ok = F.col("id").isNotNull() & (F.col("id") != "") & F.col("title").isNotNull()
     load = table(spark, folder, "news_articles").filter(ok & contains_all(F.col("text"), keywords))
     articles.write_batch(_latest_by_key(load, ["id"], ["discoverDate", "title", "text"], ["title", "text"]), 0)
