@@ -134,7 +134,11 @@ def copied_documents(lines: DataFrame, copy_share: float = COPY_SHARE) -> DataFr
         beside.where("recurring is not null").groupBy("recurring")
         .agg((F.avg("before_one") >= 0.5).alias("leads"), (F.avg("after_one") >= 0.5).alias("follows")).checkpoint()
     )
-    gaps = beside.where("recurring is null").select(*_KEY, "previous", "next").distinct()
+    # Missing neighbours get a key of their document's own, as nulls would all meet in one task.
+    none = F.xxhash64(*_KEY)
+    gaps = beside.where("recurring is null").select(
+        *_KEY, F.coalesce("previous", none).alias("previous"), F.coalesce("next", none).alias("next")
+    ).distinct()
     own = (
         gaps.join(usual.select(F.col("recurring").alias("previous"), "leads"), "previous", "left")
         .join(usual.select(F.col("recurring").alias("next"), "follows"), "next", "left")
