@@ -182,6 +182,34 @@ def test_restarted_line_stream_reads_each_file_once(spark, scratch):
     assert got == sorted(lid for f in REVISIONS for lid, _ in f)
 
 
+def test_batches_follow_the_size_of_files_not_their_number(spark, scratch, monkeypatch):
+    from inkstream.sources import landing
+
+    land(spark, f"{scratch}/landing", REVISIONS)
+    for limit, batches in ((1 << 20, 1), (1, 3)):
+        monkeypatch.setattr(landing, "BATCH_BYTES", limit)
+        q = jobs.record_stream(landing.read_feed(spark, f"{scratch}/landing").select("line_id"), f"{scratch}/out-{limit}", f"{scratch}/ck-{limit}")
+        q.awaitTermination()
+        assert len([p for p in q.recentProgress if p.numInputRows]) == batches
+        got = sorted(r["line_id"] for r in spark.read.parquet(f"{scratch}/out-{limit}").collect())
+        assert got == sorted(lid for f in REVISIONS for lid, _ in f)
+
+
+def test_a_feed_is_listed_in_few_tasks(spark, scratch):
+    from inkstream.session import LISTING_CONF
+    from inkstream.sources.landing import read_feed
+
+    land(spark, f"{scratch}/landing", REVISIONS[:1])
+    before = spark.conf.get(LISTING_CONF)
+    try:
+        for own, tasks in (("10000", max(32, 4 * spark.sparkContext.defaultParallelism)), ("5", 5)):
+            spark.conf.set(LISTING_CONF, own)
+            read_feed(spark, f"{scratch}/landing")
+            assert int(spark.conf.get(LISTING_CONF)) == tasks
+    finally:
+        spark.conf.set(LISTING_CONF, before)
+
+
 def test_compaction_keeps_the_table_and_prunes_history(spark, scratch):
     from pyspark.sql import types as T
 
