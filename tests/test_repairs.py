@@ -100,3 +100,14 @@ def test_a_repaired_store_shows_whole_writes_and_needs_no_repair(spark, bad):
     assert repaired.filter("family = 'meta'").count() == 1
     again = {r["id"]: tuple(r)[1:] for r in C.whole_writes(repaired).collect()}
     assert again == {"a": ("one", "", at(1), False), "b": (None, None, None, None)}
+
+
+def test_archive_files_do_not_grow_with_the_feed(spark, scratch, monkeypatch):
+    from inkstream.sources import feed_archive
+
+    monkeypatch.setattr(feed_archive, "FILE_CHARACTERS", 100)
+    lines = spark.range(200).selectExpr("id as line_id", "date'2026-03-01' as day", "concat('{\"n\":', id, '}') as value")
+    feed_archive.write_daily_archives(lines, f"{scratch}/archives", ["line_id"])
+    files = spark.read.text(f"{scratch}/archives", wholetext=True).selectExpr("value", "_metadata.file_path as path").orderBy("path").collect()
+    assert max(len(r["value"]) for r in files) < 500
+    assert [x["n"] for r in files for x in json.loads(r["value"])] == list(range(200))
