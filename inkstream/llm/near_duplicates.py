@@ -12,8 +12,11 @@ which long documents reach with less than one dart per shingle.
 Coordinates are joined in bands, a few bands at a time.  In each bucket that holds documents
 of more than one group, all are compared with two of them: the most central, which is likely to be
 what the others were copied from, and one that has no link yet.  So a bucket of n copies takes 2n comparisons at
-most, copies that are linked aren't compared again, and a document that doesn't resemble the
-centre still meets all others of its bucket when its own turn comes.  Similarities are computed exactly.
+most, and copies that are linked aren't compared again.
+
+This leaves pairs out in buckets that still hold several groups.  Their documents are joined once more, by
+their rarest shingles: two documents that are similar enough must have one of these in common, so no pair
+is lost, while documents that only share frequent phrases don't meet.  Similarities are computed exactly.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from inkstream.llm.components import connected_components
 from inkstream.llm.words import mix, shingles, word_pieces
@@ -144,23 +147,67 @@ def _similar(least: float):
     return similar
 
 
-def _links(documents: DataFrame, connected: DataFrame, first_band: int, elements: DataFrame, similarity: float) -> DataFrame:
-    """New links (a, b) between documents of different groups that share a bucket of the next few bands."""
-    members = (
-        documents.join(connected.toDF("doc_id", "root"), "doc_id", "left")
-        .select(
-            "doc_id", "centrality", F.coalesce("root", "doc_id").alias("group"), F.col("root").isNotNull().alias("linked"),
-            F.explode(F.slice("buckets", first_band + 1, BANDS_AT_A_TIME)).alias("bucket"),
-        )
+def _single_elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        own = [np.frombuffer(x.as_buffer(), np.int64) for x in batch["elements"]]
+        size = np.array([len(x) for x in own], dtype=np.int64)
+        ids = batch["doc_id"].to_numpy(zero_copy_only=False).astype(np.int64)
+        element = np.concatenate([np.zeros(0, np.int64), *own])
+        yield pa.RecordBatch.from_pydict({"doc_id": np.repeat(ids, size), "size": np.repeat(size, size), "element": element})
+
+
+def _members(documents: DataFrame, connected: DataFrame, first_band: int, bands: int) -> DataFrame:
+    """The documents of each bucket of some bands, with the groups they are in so far."""
+    return documents.join(connected.toDF("doc_id", "root"), "doc_id", "left").select(
+        "doc_id", "centrality", F.coalesce("root", "doc_id").alias("group"), F.col("root").isNotNull().alias("linked"),
+        F.explode(F.slice("buckets", first_band + 1, bands)).alias("bucket"),
     )
+
+
+def _central_pairs(members: DataFrame) -> DataFrame:
+    """Pairs (a, b) of different groups, where b is one of two documents that each bucket is compared with."""
     central = F.max(F.struct("centrality", -F.col("doc_id"), "doc_id", "group")).alias("central")
     alone = F.min(F.struct("linked", F.xxhash64("bucket", "doc_id"), "doc_id", "group")).alias("alone")
     open_buckets = members.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"), central, alone).where("low < high")
     partners = F.array(*[F.struct(F.col(f"{c}.doc_id").alias("b"), F.col(f"{c}.group").alias("b_group")) for c in ("central", "alone")])
-    pairs = (
+    return (
         members.join(open_buckets.select("bucket", partners.alias("partners")), "bucket")
         .select(F.col("doc_id").alias("a"), "group", F.inline("partners")).where("group != b_group").select("a", "b").distinct()
     )
+
+
+def _remaining_pairs(members: DataFrame, elements: DataFrame, similarity: float) -> DataFrame:
+    """All pairs (a, b) of different groups that can be similar, among documents of buckets with pairs not compared yet."""
+    # Where a bucket has two documents, they have been compared.
+    unsettled = members.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("n")).where("low < high and n > 2")
+    groups = members.join(unsettled.select("bucket"), "bucket", "left_semi").select("doc_id", "group").distinct()
+    held = elements.join(groups, "doc_id", "left_semi").mapInArrow(_single_elements, "doc_id long, size long, element long")
+    held = held.withColumn("holders", F.count("*").over(Window.partitionBy("element"))).where("holders > 1")
+    # Similar documents have ``least`` elements in common, so one of them is left when each lacks its ``least - 1`` most frequent ones.
+    least = F.ceil(F.col("size") * similarity - 1e-9)
+    rarest = (
+        held.groupBy("doc_id", "size").agg(F.sort_array(F.collect_list(F.struct("holders", "element"))).alias("shared"))
+        .where(F.size("shared") >= least)
+        .select("doc_id", "size", F.size("shared").alias("n"), F.posexplode(F.slice("shared", F.lit(1), (F.size("shared") - least + 1).cast("int"))["element"]))
+        .select("doc_id", "size", (F.col("n") - F.col("pos")).alias("ahead"), F.col("col").alias("element")).join(groups, "doc_id").checkpoint()
+    )
+    # Only documents outside of an element's largest group look for partners, so members of one large group never meet.
+    largest = (
+        rarest.groupBy("element", "group").agg(F.count("*").alias("n"))
+        .groupBy("element").agg(F.max_by("group", F.struct("n", "group")).alias("largest"), F.count("*").alias("groups")).where("groups > 1")
+    )
+    rarest = rarest.join(largest.drop("groups"), "element")
+    seeking = rarest.where("group != largest").select("element", *(F.col(c).alias(f"a_{c}") for c in ("doc_id", "group", "size", "ahead")))
+    # From the first element that two documents share, both must have enough left to be similar.
+    enough = F.least("ahead", "a_ahead") >= similarity / (1 + similarity) * (F.col("size") + F.col("a_size")) - 1e-9
+    return (
+        seeking.join(rarest, "element").where("group != a_group and (group = largest or a_doc_id < doc_id)").where(enough)
+        .select(F.col("a_doc_id").alias("a"), F.col("doc_id").alias("b")).distinct()
+    )
+
+
+def _links(pairs: DataFrame, elements: DataFrame, similarity: float) -> DataFrame:
+    """Those of the pairs (a, b) that are similar."""
     return (
         pairs.join(elements.toDF("a", "a_elements"), "a").join(elements.toDF("b", "b_elements"), "b")
         .mapInArrow(_similar(similarity), "a long, b long").checkpoint()
@@ -207,8 +254,13 @@ def near_duplicates(
         .mapInArrow(_element_sets(shingle_words), "doc_id long, elements binary").dropDuplicates(["doc_id"]).checkpoint()
     )
     connected = spark.createDataFrame([], "a long, b long")
-    for first_band in range(0, bands, BANDS_AT_A_TIME):
-        found = _links(single.join(central, "doc_id"), connected, first_band, elements, similarity)
+    candidates = single.join(central, "doc_id")
+
+    def connect(pairs: DataFrame) -> DataFrame:
         # Dealt out anew, as the components' parts would add up from round to round.
-        connected = connected_components(connected.union(found)).toDF("a", "b").repartition("a").checkpoint()
+        return connected_components(connected.union(_links(pairs, elements, similarity))).toDF("a", "b").repartition("a").checkpoint()
+
+    for first_band in range(0, bands, BANDS_AT_A_TIME):
+        connected = connect(_central_pairs(_members(candidates, connected, first_band, BANDS_AT_A_TIME)))
+    connected = connect(_remaining_pairs(_members(candidates, connected, 0, bands), elements, similarity))
     return rows.join(connected.toDF("first", "root"), "first", "left").select("doc_id", F.coalesce("root", "first").alias("class_id"))
