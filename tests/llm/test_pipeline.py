@@ -1,9 +1,11 @@
 """The pipeline's stages on tables with clashing columns, and the model without training texts."""
 
+import functools
+
 import corpus_pipeline
 from pyspark.sql import functions as F
 
-from inkstream.llm import class_ngrams
+from inkstream.llm import class_ngrams, near_duplicates
 
 
 def test_quality_stage_keeps_clashing_columns(spark, data_dir):
@@ -18,3 +20,14 @@ def test_nothing_is_known_without_training_texts(spark):
     texts = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     got = class_ngrams.score(texts, class_ngrams.train(texts.limit(0))).collect()
     assert sorted((r["doc_id"], r["n_tokens"], r["n_known"]) for r in got) == [(1, 3, 0), (2, 1, 0)]
+
+
+def test_near_duplicates_in_a_crowded_bucket_are_dropped(spark, monkeypatch):
+    """Made-up texts: with a single coordinate, all are in one bucket, but only two of each pair are alike."""
+    crowded = functools.partial(near_duplicates.near_duplicates, bands=1, band_coordinates=1)
+    monkeypatch.setattr(near_duplicates, "near_duplicates", crowded)
+    shared = [f"w{i}" for i in range(300)]
+    texts = [" ".join(shared + [f"own{pair}x{i}" for i in range(90)] + more) for pair in range(12) for more in ([], ["more"])]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, documents, "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == list(range(0, 24, 2))
