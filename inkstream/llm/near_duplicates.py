@@ -9,10 +9,9 @@ agree at a coordinate with a probability equal to their similarity.  Few darts
 are needed: ranks are only followed up to where all coordinates are filled,
 which long documents reach with less than one dart per shingle.
 
-Coordinates are joined in bands, a few bands at a time.  In each bucket that holds documents
-of more than one group, all are compared with two of them: the most central, which is likely to be
-what the others were copied from, and one that has no link yet.  So a bucket of n copies takes 2n comparisons at
-most, and copies that are linked aren't compared again.
+Coordinates are joined in bands.  All documents of a bucket are compared with its most central one, which is
+likely to be what the others were copied from.  So a bucket of n copies takes n comparisons at most, and
+buckets that share their central document take no more than one.
 
 This leaves pairs out in buckets that still hold several groups.  Their documents are joined once more, by
 their rarest shingles: two documents that are similar enough must have one of these in common, so no pair
@@ -35,7 +34,6 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 25
 BAND_COORDINATES = 5
-BANDS_AT_A_TIME = 13
 
 _RANK_BITS = 40
 
@@ -156,28 +154,21 @@ def _single_elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.RecordBatch.from_pydict({"doc_id": np.repeat(ids, size), "size": np.repeat(size, size), "element": element})
 
 
-def _members(documents: DataFrame, connected: DataFrame, first_band: int, bands: int) -> DataFrame:
-    """The documents of each bucket of some bands, with the groups they are in so far."""
-    return documents.join(connected.toDF("doc_id", "root"), "doc_id", "left").select(
-        "doc_id", "centrality", F.coalesce("root", "doc_id").alias("group"), F.col("root").isNotNull().alias("linked"),
-        F.explode(F.slice("buckets", first_band + 1, bands)).alias("bucket"),
-    )
-
-
-def _central_pairs(members: DataFrame) -> DataFrame:
-    """Pairs (a, b) of different groups, where b is one of two documents that each bucket is compared with."""
-    central = F.max(F.struct("centrality", -F.col("doc_id"), "doc_id", "group")).alias("central")
-    alone = F.min(F.struct("linked", F.xxhash64("bucket", "doc_id"), "doc_id", "group")).alias("alone")
-    open_buckets = members.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"), central, alone).where("low < high")
-    partners = F.array(*[F.struct(F.col(f"{c}.doc_id").alias("b"), F.col(f"{c}.group").alias("b_group")) for c in ("central", "alone")])
+def _central_pairs(candidates: DataFrame) -> DataFrame:
+    """Pairs (a, b), where b is the most central document of a bucket that a is in."""
+    members = candidates.select("doc_id", "centrality", F.explode("buckets").alias("bucket"))
+    central = members.groupBy("bucket").agg(F.max(F.struct("centrality", -F.col("doc_id"), "doc_id")).alias("central"), F.count("*").alias("n")).where("n > 1")
     return (
-        members.join(open_buckets.select("bucket", partners.alias("partners")), "bucket")
-        .select(F.col("doc_id").alias("a"), "group", F.inline("partners")).where("group != b_group").select("a", "b").distinct()
+        members.join(central.select("bucket", F.col("central.doc_id").alias("b")), "bucket")
+        .select(F.col("doc_id").alias("a"), "b").where("a != b").distinct()
     )
 
 
-def _remaining_pairs(members: DataFrame, elements: DataFrame, similarity: float) -> DataFrame:
+def _remaining_pairs(candidates: DataFrame, connected: DataFrame, elements: DataFrame, similarity: float) -> DataFrame:
     """All pairs (a, b) of different groups that can be similar, among documents of buckets with pairs not compared yet."""
+    members = candidates.join(connected.toDF("doc_id", "root"), "doc_id", "left").select(
+        "doc_id", F.coalesce("root", "doc_id").alias("group"), F.explode("buckets").alias("bucket")
+    )
     # Where a bucket has two documents, they have been compared.
     unsettled = members.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("n")).where("low < high and n > 2")
     groups = members.join(unsettled.select("bucket"), "bucket", "left_semi").select("doc_id", "group").distinct()
@@ -253,14 +244,8 @@ def near_duplicates(
         texts.join(central, "doc_id", "left_semi")
         .mapInArrow(_element_sets(shingle_words), "doc_id long, elements binary").dropDuplicates(["doc_id"]).checkpoint()
     )
-    connected = spark.createDataFrame([], "a long, b long")
-    candidates = single.join(central, "doc_id")
-
-    def connect(pairs: DataFrame) -> DataFrame:
-        # Dealt out anew, as the components' parts would add up from round to round.
-        return connected_components(connected.union(_links(pairs, elements, similarity))).toDF("a", "b").repartition("a").checkpoint()
-
-    for first_band in range(0, bands, BANDS_AT_A_TIME):
-        connected = connect(_central_pairs(_members(candidates, connected, first_band, BANDS_AT_A_TIME)))
-    connected = connect(_remaining_pairs(_members(candidates, connected, 0, bands), elements, similarity))
+    candidates = single.join(central, "doc_id").checkpoint()
+    connected = connected_components(_links(_central_pairs(candidates), elements, similarity)).toDF("a", "b").checkpoint()
+    links = _links(_remaining_pairs(candidates, connected, elements, similarity), elements, similarity)
+    connected = connected_components(connected.union(links))
     return rows.join(connected.toDF("first", "root"), "first", "left").select("doc_id", F.coalesce("root", "first").alias("class_id"))
